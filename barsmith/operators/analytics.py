@@ -240,3 +240,131 @@ def top_volume_symbols(resolved: DataFrame, min_share: float = 0.01) -> DataFram
     return (per_symbol.withColumn("share_estimate", F.col("_vol") / total)
             .filter(F.col("share_estimate") >= min_share)
             .select("ts_code", "share_estimate"))
+
+
+# DuckDB statements that state what the reports return. Each body reads a
+# relation named in its docstring-like comment; the full statements, with the
+# relation defined over the raw tables, are assembled where the relation is.
+
+# Over ``ubars`` (the universe's bars).
+TOP_MOVERS_BODY = """
+SELECT cycle, trade_date, CAST(rk AS INTEGER) AS rank, ts_code, pct_chg, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY cycle, trade_date ORDER BY pct_chg DESC, ts_code ASC) AS rk
+  FROM ubars WHERE pct_chg IS NOT NULL AND pre_close <> 0)
+WHERE rk <= 10
+"""
+
+MARKET_BREADTH_BODY = """
+SELECT cycle, trade_date, count(*) AS symbols, count(*) FILTER (WHERE pct_chg > 0) AS advancers,
+       count(*) FILTER (WHERE pct_chg < 0) AS decliners, count(*) FILTER (WHERE pct_chg = 0) AS unchanged,
+       coalesce(CAST(sum(CAST(vol AS DECIMAL(28,6))) AS DOUBLE), 0) AS vol,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(28,6))) AS DOUBLE), 0) AS amount
+FROM ubars GROUP BY cycle, trade_date
+"""
+
+INDUSTRY_PERIOD_RETURNS_BODY = """
+SELECT industry, cycle, trade_date, members,
+       CASE WHEN members > 0 THEN s / members END AS mean_pct_chg, amount FROM (
+  SELECT m.industry, b.cycle, b.trade_date,
+         count(*) FILTER (WHERE b.pct_chg IS NOT NULL AND b.pre_close <> 0) AS members,
+         CAST(sum(CAST(b.pct_chg AS DECIMAL(28,6))) FILTER (WHERE b.pct_chg IS NOT NULL AND b.pre_close <> 0)
+              AS DOUBLE) AS s,
+         coalesce(CAST(sum(CAST(b.amount AS DECIMAL(28,6))) AS DOUBLE), 0) AS amount
+  FROM ubars b JOIN master m USING (ts_code) GROUP BY m.industry, b.cycle, b.trade_date)
+"""
+
+# Over ``resolved``.
+TRADING_GAPS_BODY = """
+, days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS idx
+           FROM (SELECT DISTINCT trade_date FROM resolved)),
+ix AS (SELECT r.ts_code, d.idx FROM resolved r JOIN days d USING (trade_date)),
+g AS (SELECT ts_code, prev + 1 AS first_idx, idx - 1 AS last_idx FROM (
+        SELECT ts_code, idx, lag(idx) OVER (PARTITION BY ts_code ORDER BY idx) AS prev FROM ix)
+      WHERE idx - prev > 1)
+SELECT g.ts_code, a.trade_date AS gap_start, b.trade_date AS gap_end, g.last_idx - g.first_idx + 1 AS missing_days
+FROM g JOIN days a ON a.idx = g.first_idx JOIN days b ON b.idx = g.last_idx
+"""
+
+SYMBOL_ACTIVITY_SUMMARY_BODY = """
+SELECT ts_code, min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
+       count(*) AS trading_days,
+       coalesce(CAST(sum(CAST(vol AS DECIMAL(28,6))) AS DOUBLE), 0) AS total_vol,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(28,6))) AS DOUBLE), 0) AS total_amount,
+       max(high) AS max_high, min(low) AS min_low
+FROM resolved GROUP BY ts_code
+"""
+
+IPO_FIRST_DAY_BODY = """
+, ipo AS (SELECT ts_code, price AS issue_price, try_strptime(issue_date, '%Y%m%d')::DATE AS issue
+          FROM (SELECT DISTINCT * FROM new_listings
+                WHERE NOT (starts_with(ts_code, '8') OR starts_with(ts_code, '9'))))
+SELECT i.ts_code, any_value(i.issue_price) AS issue_price, min(r.trade_date) AS first_trade_date,
+       arg_min(r.close, r.trade_date) AS first_close,
+       round_even((arg_min(r.close, r.trade_date) - any_value(i.issue_price)) / any_value(i.issue_price)
+                  * 100 * 100, 0) / 100 + 0 AS first_day_return
+FROM ipo i JOIN resolved r ON r.ts_code = i.ts_code AND r.trade_date >= i.issue
+WHERE i.issue IS NOT NULL AND i.issue_price IS NOT NULL
+GROUP BY i.ts_code
+"""
+
+TOP_VOLUME_BODY = """
+, v AS (SELECT ts_code, CAST(sum(CAST(vol AS DECIMAL(28,6))) AS DOUBLE) AS s FROM resolved GROUP BY ts_code)
+SELECT ts_code, s / (SELECT CAST(sum(CAST(s AS DECIMAL(28,6))) AS DOUBLE) FROM v) AS share_estimate
+FROM v WHERE s / (SELECT CAST(sum(CAST(s AS DECIMAL(28,6))) AS DOUBLE) FROM v) >= 0.01
+"""
+
+# Over ``bars`` (all symbols' bars).
+CYCLE_VOLUME_RECONCILIATION_BODY = """
+SELECT *, daily_vol = weekly_vol AND daily_vol = monthly_vol AND daily_vol = quarterly_vol
+          AND daily_vol = yearly_vol AS balanced FROM (
+  SELECT ts_code,
+""" + ",\n".join(
+    f"    coalesce(CAST(sum(CAST(vol AS DECIMAL(28,6))) FILTER (WHERE cycle = '{c}') AS DOUBLE), 0) AS {c}_vol"
+    for c in schemas.CYCLES) + """
+  FROM bars GROUP BY ts_code)
+"""
+
+LATEST_BAR_PER_CYCLE_BODY = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ts_code, cycle ORDER BY trade_date DESC) AS rk FROM bars)
+WHERE rk = 1
+"""
+
+BAR_COUNTS_BY_CYCLE_BODY = """
+SELECT cycle, count(*) AS rows, count(DISTINCT ts_code) AS symbols, min(trade_date) AS first_date,
+       max(trade_date) AS last_date
+FROM bars GROUP BY cycle
+"""
+
+# Over stored_bars.
+BAR_TABLE_CHECK_SQL = """
+SELECT * FROM (
+  SELECT ts_code, trade_date, cycle, list_filter([
+      CASE WHEN cycle IS NULL OR cycle NOT IN ('daily', 'weekly', 'monthly', 'quarterly', 'yearly')
+           THEN 'bad_cycle' END,
+      CASE WHEN (cycle = 'weekly' AND isodow(trade_date) <> 5)
+             OR (cycle = 'monthly' AND trade_date <> last_day(trade_date))
+             OR (cycle = 'quarterly' AND (month(trade_date) NOT IN (3, 6, 9, 12) OR trade_date <> last_day(trade_date)))
+             OR (cycle = 'yearly' AND (month(trade_date) <> 12 OR day(trade_date) <> 31))
+           THEN 'not_period_end' END,
+      CASE WHEN coalesce(high < low, false) THEN 'high_below_low' END], lambda x: x IS NOT NULL) AS reasons
+  FROM stored_bars)
+WHERE len(reasons) > 0
+"""
+
+BAR_TABLE_STATISTICS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS rows, count(*) - count({f.name}) AS nulls, "
+    f"count(DISTINCT {f.name}) AS distinct_values FROM stored_bars" for f in schemas.BARS.fields)
+
+# Over ``master`` and stored_bars.
+STALE_BAR_SYMBOLS_BODY = """
+SELECT ts_code, count(*) AS bars, max(trade_date) FILTER (WHERE cycle = 'daily') AS last_daily_date
+FROM stored_bars WHERE ts_code NOT IN (SELECT ts_code FROM master) GROUP BY ts_code
+"""
+
+HISTORY_COVERAGE_BODY = """
+SELECT count(*) AS requested, count(*) FILTER (WHERE found) AS found, count(*) FILTER (WHERE NOT found) AS failed
+FROM (SELECT m.ts_code, EXISTS (SELECT 1 FROM resolved r WHERE r.ts_code = m.ts_code
+                                AND r.trade_date BETWEEN DATE '2010-01-01' AND DATE '2026-12-31') AS found
+      FROM master m)
+"""

@@ -201,7 +201,7 @@ SELECT * FROM (
       CASE WHEN coalesce(open < low OR open > high, false) OR coalesce(close < low OR close > high, false)
            THEN 'outside_range' END,
       CASE WHEN coalesce(vol < 0, false) OR coalesce(amount < 0, false) THEN 'negative' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
   FROM quote_history)
 WHERE len(reasons) > 0
 """

@@ -122,3 +122,57 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
         counts = analytics.table_summary(read_parquet_table(spark, merged_path, schemas.BARS)).first()
         log.info("bar table after %s: %d rows, %d symbols", as_of, counts["rows"], counts["symbols"])
     return RunResult(master_path, history_path, bars_path, merged_path, written)
+
+
+# DuckDB statements over the raw tables that state what the compositions return.
+
+def _universe_ctes(start: str = HISTORY_START, end: str = "2026-12-31") -> str:
+    from barsmith.operators.bars import bars_sql
+    from barsmith.operators.master import _MASTER_SELECT, _master_ctes
+    return f"""{_master_ctes()},
+master AS ({_MASTER_SELECT}),
+history AS (
+  SELECT ts_code, trade_date, open, high, low, close, pre_close, change, pct_chg, vol, amount FROM resolved
+  WHERE ts_code IN (SELECT ts_code FROM master) AND trade_date BETWEEN DATE '{start}' AND DATE '{end}'),
+ubars AS ({bars_sql('history')})"""
+
+
+UNIVERSE_CTES = _universe_ctes()
+
+FETCH_UNIVERSE_HISTORY_SQL = f"WITH {UNIVERSE_CTES} SELECT * FROM history"
+UNIVERSE_BARS_SQL = f"WITH {UNIVERSE_CTES} SELECT * FROM ubars"
+
+
+def _bars_ctes(quotes: str = "quote_history") -> str:
+    from barsmith.operators.bars import bars_sql
+    from barsmith.operators.quotes import RESOLVED_QUOTES_CTE
+    return (f"{RESOLVED_QUOTES_CTE.replace('FROM quote_history', f'FROM {quotes}')}, "
+            f"daily AS (SELECT * EXCLUDE (file_name) FROM resolved), bars AS ({bars_sql('daily')})")
+
+
+BARS_CTES = _bars_ctes()
+
+BARS_AS_OF_EXTRACT_DATE = "20201231"
+BARS_AS_OF_EXTRACT_SQL = (
+    "WITH known AS (SELECT * FROM quote_history "
+    f"WHERE regexp_extract(file_name, '(\\d{{8}})\\.csv$', 1) <= '{BARS_AS_OF_EXTRACT_DATE}'), "
+    + _bars_ctes("known") + " SELECT * FROM bars")
+
+_UPSERT_BODY = """
+SELECT * FROM bars
+UNION ALL
+SELECT s.* FROM stored_bars s
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ts_code = s.ts_code AND b.trade_date = s.trade_date
+                  AND b.cycle = s.cycle)
+"""
+
+UPSERT_BARS_SQL = f"WITH {BARS_CTES} {_UPSERT_BODY}"
+
+REFRESH_CUTOFF_DATE = "20240101"
+REFRESH_BARS_SQL = (
+    "WITH touched AS (SELECT DISTINCT ts_code FROM quote_history "
+    f"WHERE regexp_extract(file_name, '(\\d{{8}})\\.csv$', 1) > '{REFRESH_CUTOFF_DATE}'), "
+    "theirs AS (SELECT * FROM quote_history WHERE ts_code IN (SELECT ts_code FROM touched)), "
+    + _bars_ctes("theirs") + _UPSERT_BODY)
+
+DAILY_MARKET_RUN_SQL = f"WITH {UNIVERSE_CTES}, bars AS (SELECT * FROM ubars) {_UPSERT_BODY}"

@@ -20,8 +20,13 @@ PERIOD_CYCLES = CYCLES[1:]
 BAR_KEY = ["ts_code", "trade_date", "cycle"]
 
 
+_TYPES = {"STRING": T.StringType(), "DOUBLE": T.DoubleType(), "BIGINT": T.LongType(), "DATE": T.DateType()}
+
+
 def _fields(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A struct from ``name TYPE, ...`` pairs; all fields nullable."""
+    pairs = [item.split() for item in spec.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in pairs])
 
 
 QUOTE_HISTORY = _fields(

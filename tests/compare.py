@@ -2,50 +2,45 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-import pandas as pd
-
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()[:10] if type(v).__name__ in ("date", "Timestamp", "datetime") else v.isoformat()
-    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime):
+        return v.date() if v.time() == dt.time(0) else v
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
 
+def spark_rows(df, columns) -> list[tuple]:
+    return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+def duck_rows(rel, columns) -> list[tuple]:
+    names = [d[0] for d in rel.description] if hasattr(rel, "description") else rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
 def assert_same_rows(spark_df, duck_rel, columns=None, float_tol: float = 0.0):
     """Asserts equal multisets of rows. Doubles must match exactly unless a tolerance is given."""
-    sp = spark_df.toPandas()
-    dk = duck_rel.df() if hasattr(duck_rel, "df") else duck_rel
-    columns = list(columns or sp.columns)
-    assert list(sp.columns) == columns or set(columns) <= set(sp.columns)
-    a = sorted(rows_of(sp, columns), key=_key)
-    b = sorted(rows_of(dk, columns), key=_key)
+    columns = list(columns or spark_df.columns)
+    a = sorted(spark_rows(spark_df, columns), key=_key)
+    b = sorted(duck_rows(duck_rel, columns), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for ra, rb in zip(a, b):
         for c, x, y in zip(columns, ra, rb):
-            if isinstance(x, float) and isinstance(y, float) and float_tol:
+            if isinstance(x, float) and isinstance(y, (float, int)) and float_tol:
                 assert math.isclose(x, y, rel_tol=float_tol, abs_tol=float_tol), (c, ra, rb)
             else:
                 assert x == y, f"column {c}: spark {ra} vs duckdb {rb}"
