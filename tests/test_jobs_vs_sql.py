@@ -19,3 +19,25 @@ def test_job_matches_sql(spark, name, scale):
     con = duck_views(sf_dir)
     result = getattr(jobs, name)(spark, sf_dir)
     assert_same_rows(result, con.sql(QUERY_SQL[name]), columns=result.columns)
+
+
+# Jobs that need the security master, which the odd tables cannot give: one
+# symbol there has two different rows in the listing and company feeds.
+NEEDS_MASTER = {
+    "build_security_master", "daily_market_run", "export_master_csv", "feed_conflicts", "fetch_universe_history",
+    "history_coverage", "industry_cap_summary", "industry_period_returns", "market_breadth", "master_as_of",
+    "stale_bar_symbols", "top_movers", "universe_bars", "universe_screen",
+}
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if n not in NEEDS_MASTER])
+def test_job_matches_sql_on_odd_rows(spark, name):
+    sf_dir = scale_dir("odd")
+    result = getattr(jobs, name)(spark, sf_dir)
+    assert_same_rows(result, duck_views(sf_dir).sql(QUERY_SQL[name]), columns=result.columns)
+
+
+@pytest.mark.parametrize("name", sorted(NEEDS_MASTER))
+def test_two_different_feed_rows_fail_the_job(spark, name):
+    with pytest.raises(Exception, match="two different rows in one feed"):
+        getattr(jobs, name)(spark, scale_dir("odd")).collect()
