@@ -27,8 +27,12 @@ def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:
 
 
 def extract_date_text(file_name: str | Column) -> Column:
-    """The eight digits before ``.csv`` at the end of an extract's file name, or ''."""
-    return F.regexp_extract(_col(file_name), r"(\d{8})\.csv$", 1)
+    """The eight characters before ``.csv`` at the end of an extract's file name.
+
+    For a well-formed name these are the ``yyyyMMdd`` digits of the extract
+    date, which order like the date; ``extract_date`` checks them strictly.
+    """
+    return F.substring(_col(file_name), -12, 8)
 
 
 def parse_date(c: str | Column, what: str = "date") -> Column:
@@ -37,9 +41,8 @@ def parse_date(c: str | Column, what: str = "date") -> Column:
     NULL stays NULL. The failure does not depend on the session's ANSI setting.
     """
     c = _col(c)
-    parsed = F.try_to_date(c, "yyyyMMdd")
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c))).otherwise(parsed)
+    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c)))
+    return F.coalesce(F.try_to_date(c, "yyyyMMdd"), failure.cast("date"))
 
 
 def try_parse_date(c: str | Column) -> Column:
@@ -49,7 +52,9 @@ def try_parse_date(c: str | Column) -> Column:
 
 def extract_date(file_name: str | Column) -> Column:
     """The extract date of a quote file, parsed strictly from its name."""
-    return parse_date(F.nullif(extract_date_text(file_name), F.lit("")), "extract date in file name")
+    name = _col(file_name)
+    text = F.when(name.endswith(".csv"), extract_date_text(name)).otherwise(name)
+    return parse_date(text, "extract date in file name")
 
 
 def format_date(c: str | Column, pattern: str = "yyyy-MM-dd") -> Column:

@@ -107,7 +107,8 @@ def latest_quotes_from_extracts(raw: DataFrame) -> DataFrame:
     """
     kept = exclude_prefixes(raw, QUOTE_EXCLUDED)
     latest_day = kept.select(F.max("trade_date")).scalar()
-    return latest_quotes(resolve_quote_deliveries(kept.filter(F.col("trade_date") == latest_day)))
+    resolved = resolve_quote_deliveries(kept.filter(F.col("trade_date") == latest_day))
+    return resolved.select(*[f.name for f in schemas.DAILY.fields])
 
 
 # DuckDB statements over the raw tables that state what the feeds above return.

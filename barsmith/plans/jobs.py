@@ -60,7 +60,8 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _universe_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pl.universe_bars(_master(spark, tables_dir), _resolved(spark, tables_dir), HISTORY_START, HISTORY_END)
+    return pl.universe_bars(_master(spark, tables_dir), _feeds(spark, tables_dir).quote_history, HISTORY_START,
+                            HISTORY_END)
 
 
 # Quote extracts
@@ -172,7 +173,7 @@ def industry_cap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the five-cycle bar table, writes it partitioned by cycle, returns it read back."""
     table = BarTable(spark, storage.new_run_dir(spark, "bars"))
-    path = table.replace_with(_bars(spark, tables_dir))
+    path = table.replace_with(_bars(spark, tables_dir), analyze=False)
     return read_parquet_table(spark, path, schemas.BARS)
 
 
@@ -221,7 +222,8 @@ def fetch_universe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The universe's resolved history as the snapshot dated ``AS_OF``, with coverage counts printed."""
     master = _master(spark, tables_dir)
     root = storage.new_run_dir(spark, "history")
-    history = pl.fetch_universe_history(master, _resolved(spark, tables_dir), HISTORY_START, HISTORY_END)
+    history = pl.universe_history_from_extracts(master, _feeds(spark, tables_dir).quote_history, HISTORY_START,
+                                                HISTORY_END)
     path, _ = storage.write_snapshot(history, root, HISTORY_END.replace("-", ""))
     out = read_parquet_table(spark, path, schemas.DAILY)
     cov = an.history_coverage(master, out, HISTORY_START, HISTORY_END).first()

@@ -37,9 +37,23 @@ def fetch_universe_history(master: DataFrame, resolved: DataFrame, start: str, e
     return in_range.join(master.select("ts_code"), "ts_code", "left_semi").select(*DAILY_COLUMNS)
 
 
-def universe_bars(master: DataFrame, resolved: DataFrame, start: str, end: str) -> DataFrame:
+def universe_history_from_extracts(master: DataFrame, raw_quotes: DataFrame, start: str, end: str) -> DataFrame:
+    """``fetch_universe_history`` computed from the landed extracts, narrowed before resolution.
+
+    Resolution works per symbol-day, so keeping only the universe's symbols and
+    the in-range days first gives the same rows while shuffling only those
+    deliveries. The range is tested on the ``yyyyMMdd`` text, which orders like
+    the date and reaches the Parquet scan as a pushed filter.
+    """
+    lo, hi = start.replace("-", ""), end.replace("-", "")
+    in_range = raw_quotes.filter(F.col("trade_date").between(lo, hi))
+    theirs = in_range.join(master.select("ts_code"), "ts_code", "left_semi")
+    return resolve_quote_deliveries(theirs).select(*DAILY_COLUMNS)
+
+
+def universe_bars(master: DataFrame, raw_quotes: DataFrame, start: str, end: str) -> DataFrame:
     """Five-cycle bars of the master's symbols, built only from their in-range history."""
-    return build_bars(fetch_universe_history(master, resolved, start, end))
+    return build_bars(universe_history_from_extracts(master, raw_quotes, start, end))
 
 
 def bars_as_of_extract(raw_quotes: DataFrame, as_of_extract: str) -> DataFrame:
@@ -99,9 +113,8 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     master_path, written["master"] = storage.write_snapshot(build_security_master(raw), f"{root}/master", tag)
     master = read_parquet_table(spark, master_path, schemas.SECURITY_MASTER)
 
-    resolved = resolve_quote_deliveries(raw.quote_history)
     history_path, written["history"] = storage.write_snapshot(
-        fetch_universe_history(master, resolved, start, as_of), f"{root}/history", tag)
+        universe_history_from_extracts(master, raw.quote_history, start, as_of), f"{root}/history", tag)
     history = read_parquet_table(spark, history_path, schemas.DAILY)
 
     if written["history"]:

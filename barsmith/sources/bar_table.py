@@ -44,16 +44,17 @@ class BarTable:
          .write.mode("overwrite").partitionBy("cycle").parquet(path))
         return path
 
-    def replace_with(self, bars: DataFrame) -> str:
-        """Writes ``bars`` as the next version, refreshes statistics, returns the version's path."""
+    def replace_with(self, bars: DataFrame, analyze: bool = True) -> str:
+        """Writes ``bars`` as the next version, refreshes statistics if asked, returns the version's path."""
         path = self._write(bars)
-        self.analyze(path)
+        if analyze:
+            self.analyze(path)
         return path
 
     def merge(self, updates: DataFrame, base: DataFrame | None = None) -> str:
         """Upserts ``updates`` into the current version (or ``base``) and writes the next version."""
+        self.ensure()
         if base is None:
-            self.ensure()
             base = self.read()
         return self.replace_with(upsert(base, updates))
 
