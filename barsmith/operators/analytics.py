@@ -192,9 +192,13 @@ def column_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return stats.select(F.inline(rows))
 
 
-def history_coverage(master: DataFrame, resolved: DataFrame, start: str, end: str) -> DataFrame:
-    """Master symbols requested, found with history in [start, end], and failed."""
-    in_range = resolved.filter(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+def history_coverage(master: DataFrame, days: DataFrame, start: str, end: str) -> DataFrame:
+    """Master symbols requested, found with history in [start, end], and failed.
+
+    ``days`` needs only ``ts_code`` and a DATE ``trade_date``: resolution keeps
+    every delivered symbol-day, so landed rows answer as well as resolved ones.
+    """
+    in_range = days.filter(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     found = in_range.select("ts_code").distinct().withColumn("_found", F.lit(True))
     symbols = master.select("ts_code").distinct()
     joined = symbols.join(found, "ts_code", "left")

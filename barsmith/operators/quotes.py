@@ -114,11 +114,11 @@ def validate_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _deliveries(raw: DataFrame) -> DataFrame:
     """One row per symbol-day and file: rows repeated within a file are identical, so count once.
 
-    Rows are hash-partitioned by symbol-day first, so this de-duplication and any
-    later per-symbol-day step run in one stage after a single exchange.
+    The de-duplication is an aggregate, so copies collapse in each map task
+    before any shuffle, however many copies one file holds.
     """
-    parsed = parse_quote_extracts(raw).repartition(*DAY_KEY)
-    return (parsed.groupBy(*DAY_KEY, "file_name")
+    typed = raw.select("ts_code", parse_date("trade_date", "trade_date").alias("trade_date"), *M, "file_name")
+    return (typed.groupBy(*DAY_KEY, "file_name")
             .agg(F.first(F.struct(*M)).alias("version"))
             .withColumn("extract_date", extract_date("file_name")))
 

@@ -232,8 +232,8 @@ def fetch_universe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.history_coverage(_master(spark, tables_dir), _resolved(spark, tables_dir), HISTORY_START,
-                               HISTORY_END)
+    days = qt.parse_quote_extracts(_feeds(spark, tables_dir).quote_history).select("ts_code", "trade_date")
+    return an.history_coverage(_master(spark, tables_dir), days, HISTORY_START, HISTORY_END)
 
 
 def universe_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
