@@ -92,7 +92,7 @@ def ipo_first_day(ipos_raw: DataFrame, resolved: DataFrame) -> DataFrame:
 
     A symbol with two different rows in the IPO feed fails the job.
     """
-    ipo = align_feeds([("ipo", fd.ipo_feed(ipos_raw))]).select(
+    ipo = align_feeds([("ipo", fd.exclude_prefixes(ipos_raw, fd.IPO_EXCLUDED))]).select(
         "ts_code", F.col("ipo")["price"].alias("issue_price"),
         try_parse_date(F.col("ipo")["issue_date"]).alias("_issue"))
     ipo = ipo.filter(F.col("_issue").isNotNull() & F.col("issue_price").isNotNull())

@@ -58,13 +58,18 @@ class RawFeeds:
 
 
 def master_feeds(raw: RawFeeds) -> list[tuple[str, DataFrame]]:
-    """Each feed as the master takes it, in join order."""
+    """Each feed as the master takes it, in join order.
+
+    The listing, IPO and company feeds are not de-duplicated here: alignment
+    compares each symbol's least and greatest row, so exact repeats already
+    count once there, and a separate ``distinct`` would only add a shuffle.
+    """
     return [
         ("fundamentals", fd.latest_fundamentals(raw.basic_history)),
-        ("listing", fd.listing_feed(raw.stock_listing)),
+        ("listing", fd.exclude_prefixes(raw.stock_listing, fd.LISTING_EXCLUDED)),
         ("name_changes", fd.latest_name_change(raw.name_history)),
-        ("ipos", fd.ipo_feed(raw.new_listings)),
-        ("company", fd.company_feed(raw.company_profile)),
+        ("ipos", fd.exclude_prefixes(raw.new_listings, fd.IPO_EXCLUDED)),
+        ("company", fd.exclude_prefixes(raw.company_profile, fd.COMPANY_EXCLUDED)),
         ("quotes", fd.latest_quotes_from_extracts(raw.quote_history)),
     ]
 
@@ -210,7 +215,7 @@ def feed_conflicts(raw: RawFeeds) -> DataFrame:
     different listing rows fails the job.
     """
     aligned = align_feeds([("fundamentals", fd.latest_fundamentals(raw.basic_history)),
-                           ("listing", fd.listing_feed(raw.stock_listing))])
+                           ("listing", fd.exclude_prefixes(raw.stock_listing, fd.LISTING_EXCLUDED))])
     both = aligned.filter(F.col("fundamentals").isNotNull() & F.col("listing").isNotNull())
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col("fundamentals")[c].cast("string").alias("fundamentals_value"),

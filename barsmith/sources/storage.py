@@ -131,3 +131,29 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
 def next_version_path(spark: SparkSession, root: str) -> str:
     versions = table_versions(spark, root)
     return version_path(root, (versions[-1] + 1) if versions else 0)
+
+
+def scan_latest_snapshot(spark: SparkSession, root: str, schema, fmt: str = "parquet", **options) -> DataFrame:
+    """Reads only the committed snapshot with the greatest date under ``root``; fails when there is none."""
+    reader = spark.read.schema(schema).format(fmt).options(**options)
+    return reader.load(latest_snapshot_path(spark, root))
+
+
+def scan_snapshots(spark: SparkSession, root: str, schema, fmt: str = "parquet", glob: str | None = None,
+                   **options) -> DataFrame:
+    """Reads every snapshot under ``root`` with its ``snapshot_date`` (a DATE) and source file name.
+
+    ``glob`` keeps only files whose names match it. Partition discovery turns
+    the ``snapshot_date=yyyyMMdd`` folders into a column, so a filter on it
+    prunes whole snapshots before any file is opened.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    with_date = T.StructType(list(schema.fields) + [T.StructField("snapshot_date", T.StringType())])
+    reader = spark.read.schema(with_date).format(fmt).options(**options).option("basePath", root)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    df = reader.load(root)
+    return (df.withColumn("snapshot_date", F.to_date("snapshot_date", "yyyyMMdd"))
+            .withColumn("source_file", F.col("_metadata.file_name")))

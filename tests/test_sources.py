@@ -60,3 +60,30 @@ def test_merge_statements():
     std = merge_statement("bars", "bars_staging", dialect="merge")
     assert "WHEN MATCHED THEN UPDATE SET open = s.open" in std
     assert "WHEN NOT MATCHED THEN INSERT" in std
+
+
+def test_snapshot_scans(spark):
+    from pyspark.sql import types as T
+    root = storage.new_run_dir(spark, "scan_test")
+    for day, n in (("20261229", 2), ("20261230", 3)):
+        storage.write_snapshot(spark.range(n).toDF("x"), root, day)
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    assert storage.scan_latest_snapshot(spark, root, schema).count() == 3
+    both = storage.scan_snapshots(spark, root, schema)
+    counts = {r["snapshot_date"]: r["count"] for r in both.groupBy("snapshot_date").count().collect()}
+    assert counts == {dt.date(2026, 12, 29): 2, dt.date(2026, 12, 30): 3}
+    assert both.filter(F.col("source_file").endswith(".parquet")).count() == 5
+
+
+def test_small_operators(spark):
+    from barsmith.operators import screens
+    df = spark.createDataFrame([("600001.SH", "A", None), ("688001.SH", "B", "x"), ("000001.SZ", "*ST", "y"),
+                                ("830001.BJ", "C", "z")], "ts_code string, name string, area string")
+    assert [r[0] for r in screens.board_filter(df).collect()] == ["600001.SH", "000001.SZ"]
+    assert screens.require_columns(df, ["area"]).count() == 3
+    assert screens.exclude_flagged_names(df).count() == 3
+    tagged = screens.tag_rows(df, cycle="weekly")
+    assert {r["cycle"] for r in tagged.collect()} == {"weekly"}
+    u = screens.union_batches([df, df.select("ts_code")])
+    assert u.count() == 8 and u.filter(F.col("name").isNull()).count() == 4
+    assert screens.restrict_to_universe(df, df.filter(F.col("area") == "x")).count() == 1
