@@ -118,9 +118,12 @@ def _deliveries(raw: DataFrame) -> DataFrame:
     before any shuffle, however many copies one file holds.
     """
     typed = raw.select("ts_code", parse_date("trade_date", "trade_date").alias("trade_date"), *M, "file_name")
+    # Copies within a file are identical, so the per-column maximum is the row
+    # itself; fixed-width buffers keep this a hash aggregate.
     return (typed.groupBy(*DAY_KEY, "file_name")
-            .agg(F.first(F.struct(*M)).alias("version"))
-            .withColumn("extract_date", extract_date("file_name")))
+            .agg(*[F.max(m).alias(m) for m in M])
+            .select(*DAY_KEY, "file_name", F.struct(*M).alias("version"),
+                    extract_date("file_name").alias("extract_date")))
 
 
 def quote_corrections(raw: DataFrame) -> DataFrame:
