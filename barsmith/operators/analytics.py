@@ -62,29 +62,36 @@ def industry_period_returns(bars: DataFrame, master: DataFrame) -> DataFrame:
                     "amount"))
 
 
-def market_days(resolved: DataFrame) -> DataFrame:
-    """Every trading day on which any symbol has a quote, numbered in date order.
+def market_days(symbol_days: DataFrame) -> DataFrame:
+    """Every trading day on which any symbol has a quote, numbered in date order, with its neighbours.
 
     The table has at most one row per calendar day, so numbering it in one task
     and broadcasting it are bounded by the calendar, not by the data.
     """
-    days = resolved.select("trade_date").distinct()
-    return days.withColumn("day_index", F.row_number().over(Window.orderBy("trade_date")))
+    days = symbol_days.select("trade_date").distinct()
+    in_order = Window.orderBy("trade_date")
+    return (days.withColumn("day_index", F.row_number().over(in_order))
+            .withColumn("prev_day", F.lag("trade_date").over(in_order))
+            .withColumn("next_day", F.lead("trade_date").over(in_order)))
 
 
-def trading_gaps(resolved: DataFrame) -> DataFrame:
-    """Suspensions: maximal runs of market days inside a symbol's span with no quote."""
-    days = market_days(resolved)
-    indexed = resolved.select("ts_code", "trade_date").join(F.broadcast(days), "trade_date")
+def trading_gaps(symbol_days: DataFrame) -> DataFrame:
+    """Suspensions: maximal runs of market days inside a symbol's span with no quote.
+
+    ``symbol_days`` holds (ts_code, trade_date) pairs; which days a symbol traded
+    is all that matters, so landed or resolved rows give the same gaps. A gap
+    lies between two consecutive rows of a symbol whose market-day numbers
+    differ by more than one.
+    """
+    pairs = symbol_days.select("ts_code", "trade_date").distinct()
+    indexed = pairs.join(F.broadcast(market_days(symbol_days)), "trade_date")
     w = Window.partitionBy("ts_code").orderBy("day_index")
-    gaps = (indexed.withColumn("_prev", F.lag("day_index").over(w))
-            .filter(F.col("day_index") - F.col("_prev") > 1)
-            .select("ts_code", (F.col("_prev") + 1).alias("_first"), (F.col("day_index") - 1).alias("_last")))
-    starts = days.select(F.col("day_index").alias("_first"), F.col("trade_date").alias("gap_start"))
-    ends = days.select(F.col("day_index").alias("_last"), F.col("trade_date").alias("gap_end"))
-    return (gaps.join(F.broadcast(starts), "_first").join(F.broadcast(ends), "_last")
-            .select("ts_code", "gap_start", "gap_end",
-                    (F.col("_last") - F.col("_first") + 1).cast("long").alias("missing_days")))
+    prev_index = F.lag("day_index").over(w)
+    return (indexed.select("ts_code", "day_index", "prev_day",
+                           prev_index.alias("_prev_index"), F.lag("next_day").over(w).alias("gap_start"))
+            .filter(F.col("day_index") - F.col("_prev_index") > 1)
+            .select("ts_code", "gap_start", F.col("prev_day").alias("gap_end"),
+                    (F.col("day_index") - F.col("_prev_index") - 1).cast("long").alias("missing_days")))
 
 
 def ipo_first_day(ipos_raw: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -301,7 +301,8 @@ def bar_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Resolved-quote reports
 
 def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.trading_gaps(_resolved(spark, tables_dir))
+    raw = _feeds(spark, tables_dir).quote_history
+    return an.trading_gaps(qt.parse_quote_extracts(raw).select("ts_code", "trade_date"))
 
 
 def ipo_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
