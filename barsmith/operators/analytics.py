@@ -214,6 +214,26 @@ def history_coverage(master: DataFrame, days: DataFrame, start: str, end: str) -
         "requested", "found", (F.col("requested") - F.col("found")).alias("failed"))
 
 
+def bar_merge_summary(changes: DataFrame) -> DataFrame:
+    """Per cycle and merge action, how many keys a merge touches; the load report of a merge."""
+    return changes.groupBy("cycle", "action").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def universe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Symbols that entered or left the universe between two masters.
+
+    ``name`` comes from the later master for an entry and from the earlier one
+    for an exit. Symbols in both masters do not appear.
+    """
+    b = before.select("ts_code", F.col("name").alias("_before"), F.lit(True).alias("_in_before"))
+    a = after.select("ts_code", F.col("name").alias("_after"), F.lit(True).alias("_in_after"))
+    both = b.join(a, "ts_code", "full")
+    change = (F.when(both["_in_before"].isNull(), F.lit("entered"))
+              .when(both["_in_after"].isNull(), F.lit("left")))
+    name = F.when(both["_in_after"].isNull(), both["_before"]).otherwise(both["_after"])
+    return both.select("ts_code", change.alias("change"), name.alias("name")).filter(F.col("change").isNotNull())
+
+
 def table_summary(df: DataFrame, key: str = "ts_code") -> DataFrame:
     """Row count and distinct-key count of a table, as one row."""
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("symbols"))
@@ -325,6 +345,18 @@ FROM v WHERE s / (SELECT CAST(sum(CAST(s AS DECIMAL(28,6))) AS DOUBLE) FROM v) >
 """
 
 # Over ``bars`` (all symbols' bars).
+BAR_MERGE_SUMMARY_BODY = """
+SELECT cycle, action, count(*) AS keys FROM changes GROUP BY cycle, action
+"""
+
+UNIVERSE_CHANGES_BODY = """
+SELECT coalesce(a.ts_code, b.ts_code) AS ts_code,
+       CASE WHEN b.ts_code IS NULL THEN 'entered' ELSE 'left' END AS change,
+       CASE WHEN a.ts_code IS NULL THEN b.name ELSE a.name END AS name
+FROM before_master b FULL OUTER JOIN after_master a ON a.ts_code = b.ts_code
+WHERE a.ts_code IS NULL OR b.ts_code IS NULL
+"""
+
 CYCLE_VOLUME_RECONCILIATION_BODY = """
 SELECT *, daily_vol = weekly_vol AND daily_vol = monthly_vol AND daily_vol = quarterly_vol
           AND daily_vol = yearly_vol AS balanced FROM (

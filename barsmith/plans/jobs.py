@@ -37,7 +37,7 @@ def _feeds(spark: SparkSession, tables_dir: str) -> Feeds:
     return Feeds(spark, tables_dir)
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> ms.RawFeeds:
+def raw_feeds(spark: SparkSession, tables_dir: str) -> ms.RawFeeds:
     f = _feeds(spark, tables_dir)
     return ms.RawFeeds(f.basic_history, f.stock_listing, f.name_history, f.new_listings, f.company_profile,
                        f.quote_history)
@@ -56,7 +56,7 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.build_security_master(_raw(spark, tables_dir))
+    return ms.build_security_master(raw_feeds(spark, tables_dir))
 
 
 def _universe_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def build_security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.master_as_of(_raw(spark, tables_dir), MASTER_AS_OF)
+    return ms.master_as_of(raw_feeds(spark, tables_dir), MASTER_AS_OF)
 
 
 def market_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,15 +149,15 @@ def market_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def universe_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.universe_screen(_raw(spark, tables_dir))
+    return ms.universe_screen(raw_feeds(spark, tables_dir))
 
 
 def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.feed_coverage(_raw(spark, tables_dir))
+    return ms.feed_coverage(raw_feeds(spark, tables_dir))
 
 
 def feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.feed_conflicts(_raw(spark, tables_dir))
+    return ms.feed_conflicts(raw_feeds(spark, tables_dir))
 
 
 def risk_flagged_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run for ``AS_OF``; returns the bar table after the merge."""
     f = _feeds(spark, tables_dir)
-    run = pl.daily_market_run(spark, _raw(spark, tables_dir), f.stored_bars,
+    run = pl.daily_market_run(spark, raw_feeds(spark, tables_dir), f.stored_bars,
                               storage.new_run_dir(spark, "daily_run"), AS_OF, HISTORY_START)
     return read_parquet_table(spark, run.bar_table, schemas.BARS)
 
@@ -278,6 +278,18 @@ def bar_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return up.upsert_changes(_feeds(spark, tables_dir).stored_bars, _bars(spark, tables_dir))
 
 
+def bar_merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cycle, how many keys merging freshly built bars into the stored table would insert, update,
+    leave unchanged or keep."""
+    return an.bar_merge_summary(up.upsert_changes(_feeds(spark, tables_dir).stored_bars, _bars(spark, tables_dir)))
+
+
+def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols that entered or left the universe between the point-in-time master and today's."""
+    raw = raw_feeds(spark, tables_dir)
+    return an.universe_changes(ms.master_as_of(raw, MASTER_AS_OF), ms.build_security_master(raw))
+
+
 def refresh_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return pl.refresh_bars(f.stored_bars, f.quote_history, REFRESH_CUTOFF)

@@ -66,6 +66,10 @@ DAILY_MARKET_RUN_SQL = pl.DAILY_MARKET_RUN_SQL
 UPSERT_BARS_SQL = pl.UPSERT_BARS_SQL
 BAR_UPSERT_CHANGES_SQL = f"WITH {pl.BARS_CTES} {up.UPSERT_CHANGES_BODY}"
 REFRESH_BARS_SQL = pl.REFRESH_BARS_SQL
+BAR_MERGE_SUMMARY_SQL = (f"WITH {pl.BARS_CTES}, changes AS ({up.UPSERT_CHANGES_BODY}) "
+                         f"{an.BAR_MERGE_SUMMARY_BODY}")
+UNIVERSE_CHANGES_SQL = (f"WITH before_master AS ({ms.MASTER_AS_OF_SQL}), "
+                        f"after_master AS ({ms.BUILD_SECURITY_MASTER_SQL}) {an.UNIVERSE_CHANGES_BODY}")
 STALE_BAR_SYMBOLS_SQL = f"{_MASTER} {an.STALE_BAR_SYMBOLS_BODY}"
 BAR_TABLE_CHECK_SQL = an.BAR_TABLE_CHECK_SQL
 BAR_TABLE_STATISTICS_SQL = an.BAR_TABLE_STATISTICS_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from barsmith import schemas
 from barsmith.operators.master import build_security_master
 from barsmith.plans import pipelines as pl
-from barsmith.plans.jobs import _raw
+from barsmith.plans.jobs import raw_feeds
 from barsmith.sources import storage
 from barsmith.sources.tables import read_feed, read_parquet_table
 from conftest import scale_dir
@@ -13,7 +13,7 @@ from conftest import scale_dir
 
 def test_rerun_skips_every_stage_and_returns_the_same_rows(spark):
     sf_dir = scale_dir("sf0.001")
-    raw = _raw(spark, sf_dir)
+    raw = raw_feeds(spark, sf_dir)
     stored = read_feed(spark, sf_dir, "stored_bars")
     root = storage.new_run_dir(spark, "daily_run_test")
     first = pl.daily_market_run(spark, raw, stored, root, "2026-12-31")
@@ -26,7 +26,7 @@ def test_rerun_skips_every_stage_and_returns_the_same_rows(spark):
 
 def test_resume_starts_at_the_first_stage_without_output(spark):
     sf_dir = scale_dir("sf0.001")
-    raw = _raw(spark, sf_dir)
+    raw = raw_feeds(spark, sf_dir)
     stored = read_feed(spark, sf_dir, "stored_bars")
     root = storage.new_run_dir(spark, "daily_run_resume")
     storage.write_snapshot(build_security_master(raw), f"{root}/master", "20261231")

@@ -63,7 +63,7 @@ def test_latest_day_filter_reaches_the_scan(raw):
 
 
 def test_universe_is_narrowed_before_resolution(spark, raw):
-    raw_feeds = jobs._raw(spark, scale_dir("sf0.01"))
+    raw_feeds = jobs.raw_feeds(spark, scale_dir("sf0.01"))
     master = build_security_master(raw_feeds)
     df = pl.universe_history_from_extracts(master, raw, "2010-01-01", "2026-12-31")
     pushed = formatted_plan(df)
