@@ -306,7 +306,7 @@ def bar_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact per-column statistics of the stored bars; also stores catalog statistics for planning."""
     stored_path = f"{tables_dir.rstrip('/')}/stored_bars.parquet"
-    analyze_table(spark, "stored_bars", stored_path)
+    analyze_table(spark, "barsmith_stored_bars", stored_path)
     return an.column_statistics(_feeds(spark, tables_dir).stored_bars)
 
 

@@ -131,7 +131,7 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     merged_path, written["bar_table"] = storage.write_snapshot(
         upsert(stored, bars), f"{root}/bar_table", tag, partition_by="cycle")
     if written["bar_table"]:
-        analyze_table(spark, "bars", merged_path)
+        analyze_table(spark, "barsmith_bars", merged_path)
         counts = analytics.table_summary(read_parquet_table(spark, merged_path, schemas.BARS)).first()
         log.info("bar table after %s: %d rows, %d symbols", as_of, counts["rows"], counts["symbols"])
     return RunResult(master_path, history_path, bars_path, merged_path, written)

@@ -19,7 +19,7 @@ from barsmith.sources.tables import read_parquet_table
 class BarTable:
     """A bar table rooted at ``root``, known to the catalog as ``name``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "bars"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "barsmith_bars"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
@@ -64,8 +64,15 @@ class BarTable:
 
 
 def analyze_table(spark: SparkSession, name: str, path: str) -> None:
-    """Registers ``path`` as catalog table ``name`` and refreshes its statistics for the optimizer."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Registers ``path`` as catalog table ``name`` and refreshes its statistics for the optimizer.
+
+    A table of that name is replaced only if it is an external table (dropping
+    one removes the catalog entry, never files); a managed table is an error.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; choose another name for the bar table")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
