@@ -87,7 +87,7 @@ def validate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, failing = qt.validate_quotes(_feeds(spark, tables_dir).quote_history)
     path = storage.new_run_dir(spark, "quarantine")
     failing.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_parquet_table(spark, path, schemas.QUARANTINE)
 
 
 def quote_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,11 +118,13 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     history = read_parquet_table(spark, history_path, schemas.DAILY)
 
     if written["history"]:
-        coverage = analytics.history_coverage(master, history, start, as_of).first()
+        found = history.select("ts_code").distinct()
+        missing = master.select("ts_code").join(found, "ts_code", "left_anti")
+        missing_path, _ = storage.write_snapshot(missing, f"{root}/missing_history", tag, if_exists="overwrite")
+        requested = master.count()
+        failed = spark.read.schema("ts_code STRING").parquet(missing_path).count()
         log.info("history for %s: %d symbols requested, %d found, %d failed",
-                 as_of, coverage["requested"], coverage["found"], coverage["failed"])
-        missing = master.select("ts_code").join(history.select("ts_code").distinct(), "ts_code", "left_anti")
-        storage.write_snapshot(missing, f"{root}/missing_history", tag, if_exists="overwrite")
+                 as_of, requested, requested - failed, failed)
 
     bars_path, written["bars"] = storage.write_snapshot(
         build_bars(history), f"{root}/bars", tag, partition_by="cycle")

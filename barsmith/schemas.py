@@ -87,6 +87,16 @@ SECURITY_MASTER = _fields(
     "profit_yoy DOUBLE, holder_num BIGINT"
 )
 
+# Landed quote rows set aside with the names of the rules they break.
+QUARANTINE = T.StructType(list(QUOTE_HISTORY.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+# One row per landed extract file.
+EXTRACT_INVENTORY = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("extract_date", T.DateType()),
+    T.StructField("rows", T.LongType()), T.StructField("symbols", T.LongType()),
+    T.StructField("first_trade_date", T.DateType()), T.StructField("last_trade_date", T.DateType()),
+])
+
 # Raw feed tables by their landed name.
 FEEDS = {
     "quote_history": QUOTE_HISTORY,
