@@ -111,7 +111,8 @@ def ipo_first_day(ipos_raw: DataFrame, resolved: DataFrame) -> DataFrame:
                   F.min_by("close", "trade_date").alias("first_close")))
     ret = round_half_even((F.col("first_close") - F.col("issue_price")) / F.col("issue_price") * F.lit(100.0), 2)
     return first.select("ts_code", "issue_price", "first_trade_date", "first_close",
-                        F.when(F.col("first_close").isNotNull(), ret).alias("first_day_return"))
+                        F.when(F.col("first_close").isNotNull() & (F.col("issue_price") != 0), ret)
+                        .alias("first_day_return"))
 
 
 def symbol_activity_summary(resolved: DataFrame) -> DataFrame:
@@ -267,7 +268,7 @@ def top_volume_symbols(resolved: DataFrame, min_share: float = 0.01) -> DataFram
     is a scalar subquery over those sums, and the shares are exact.
     """
     per_symbol = resolved.groupBy("ts_code").agg(exact_sum("vol").alias("_vol"))
-    total = per_symbol.select(exact_sum("_vol")).scalar()
+    total = per_symbol.select(F.nullif(exact_sum("_vol"), F.lit(0.0))).scalar()
     return (per_symbol.withColumn("share_estimate", F.col("_vol") / total)
             .filter(F.col("share_estimate") >= min_share)
             .select("ts_code", "share_estimate"))
