@@ -87,3 +87,13 @@ def test_small_operators(spark):
     u = screens.union_batches([df, df.select("ts_code")])
     assert u.count() == 8 and u.filter(F.col("name").isNull()).count() == 4
     assert screens.restrict_to_universe(df, df.filter(F.col("area") == "x")).count() == 1
+
+
+def test_recommended_settings_scale_with_input():
+    from barsmith.plans.tuning import recommended_settings
+    small = recommended_settings(10 * 1024 * 1024, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = recommended_settings(100 * 1024 ** 4, total_cores=8000)
+    parts = int(big["spark.sql.shuffle.partitions"])
+    assert parts % 8000 == 0 and parts * 256 * 1024 * 1024 >= 100 * 1024 ** 4
+    assert big["spark.sql.adaptive.enabled"] == "true"
