@@ -2,12 +2,12 @@
 
 Executors write the updates into a staging table in parallel through Spark's
 JDBC writer (``batchsize`` rows per round trip, at most ``connections``
-connections). The driver then runs the DDL, the merge and the statistics
+connections). The Spark driver then runs the DDL, the merge and the statistics
 refresh over one JDBC connection in one transaction, so the load is all or
 nothing: after a failure the target is as it was.
 
 Two merge dialects are written out: PostgreSQL's ``INSERT ... ON CONFLICT`` and
-the SQL-standard ``MERGE``. The driver class of the database must be on the
+the SQL-standard ``MERGE``. The JDBC driver class of the database must be on the
 cluster's classpath.
 """
 

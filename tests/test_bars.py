@@ -12,7 +12,7 @@ from barsmith.operators import bars as br
 
 D = dt.date
 
-# One symbol's days: a NULL open, a NULL volume, a Saturday, a NULL close, a gap.
+# One made-up symbol's days: a NULL open, a NULL volume, a Saturday, a NULL close, a gap.
 HISTORY = [
     (D(2023, 12, 28), 10.00, 10.50, 9.90, 10.20, 100.0, 1000.0),
     (D(2023, 12, 29), 10.20, 10.80, 10.10, 10.60, 200.0, 2100.0),
