@@ -67,8 +67,9 @@ def merge_statement(target: str, staging: str, keys: Sequence[str] = tuple(schem
     raise ValueError(f"unknown dialect {dialect!r}")
 
 
-def analyze_statement(target: str, dialect: str = "postgresql") -> str:
-    return f"ANALYZE {target}" if dialect == "postgresql" else f"CALL SYSCS_UTIL.SYSCS_UPDATE_STATISTICS(NULL, '{target.upper()}', NULL)"
+def analyze_statement(target: str, dialect: str = "postgresql") -> str | None:
+    """The statement that refreshes the target's planner statistics; standard SQL has none."""
+    return f"ANALYZE {target}" if dialect == "postgresql" else None
 
 
 def _execute_in_one_transaction(spark: SparkSession, url: str, properties: dict, statements: Sequence[str]) -> None:
@@ -95,11 +96,12 @@ def _execute_in_one_transaction(spark: SparkSession, url: str, properties: dict,
 
 def upsert_jdbc(updates: DataFrame, url: str, target: str, properties: dict | None = None,
                 staging: str | None = None, dialect: str = "postgresql",
-                batch_size: int = 100_000, connections: int = 4) -> None:
+                batch_size: int = 100_000, connections: int = 4, analyze_sql: str | None = None) -> None:
     """Merges bar ``updates`` into database table ``target``.
 
     Creates the target with its primary key if absent, stages the updates in
-    bulk, merges them in one transaction and refreshes the table's statistics.
+    bulk, merges them in one transaction and refreshes the table's statistics
+    (``analyze_sql``, or the dialect's own statement when it has one).
     Repeated keys in the updates make the merge statement fail, which rolls the
     transaction back. Loading the same updates twice leaves the table unchanged.
     """
@@ -109,7 +111,9 @@ def upsert_jdbc(updates: DataFrame, url: str, target: str, properties: dict | No
     _execute_in_one_transaction(spark, url, properties, [BAR_TABLE_DDL.format(table=target)])
     stage_jdbc(updates, url, staging, properties, batch_size, connections)
     _execute_in_one_transaction(spark, url, properties, [merge_statement(target, staging, dialect=dialect)])
-    _execute_in_one_transaction(spark, url, properties, [analyze_statement(target, dialect)])
+    analyze = analyze_sql or analyze_statement(target, dialect)
+    if analyze:
+        _execute_in_one_transaction(spark, url, properties, [analyze])
 
 
 def read_jdbc_bars(spark: SparkSession, url: str, target: str, properties: dict | None = None) -> DataFrame:
