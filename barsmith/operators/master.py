@@ -106,6 +106,28 @@ def align_feeds(feeds: Sequence[tuple[str, DataFrame]], key: str = "ts_code") ->
     return grouped.select(checked.alias(key), *[F.col(name) for name, _ in feeds])
 
 
+def resolve_columns(feeds: Sequence[tuple[str, DataFrame]], key: str = "ts_code") -> list[tuple[str, DataFrame]]:
+    """Renames shared column names so a flat join of the feeds is unambiguous.
+
+    The first feed keeps a name; its copy in the n-th later feed that repeats it
+    becomes ``name_n``. The key keeps its name everywhere.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for name, df in feeds:
+        renames = {}
+        for c in df.columns:
+            if c == key:
+                continue
+            if c in seen:
+                seen[c] += 1
+                renames[c] = f"{c}_{seen[c]}"
+            else:
+                seen[c] = 0
+        out.append((name, df.withColumnsRenamed(renames) if renames else df))
+    return out
+
+
 def board_ok(code: str | Column = "ts_code") -> Column:
     return starts_with_any(code, BOARD_PREFIXES) & ~starts_with_any(code, BOARD_EXCLUDED)
 

@@ -86,6 +86,19 @@ def refresh_bars(stored: DataFrame, raw_quotes: DataFrame, cutoff: str) -> DataF
     return upsert(stored, rebuild_symbols(raw_quotes, touched_symbols(raw_quotes, cutoff)))
 
 
+def build_market_tables(raw: RawFeeds, start: str, as_of: str,
+                        existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The whole run as one lazy composition: (security master, bar table after the merge).
+
+    The master decides the universe, its history from ``start`` to ``as_of`` is
+    resolved and rolled up, and the bars are merged into ``existing`` when given.
+    Nothing is written; ``daily_market_run`` is the same run with a snapshot per stage.
+    """
+    master = build_security_master(raw)
+    bars = build_bars(universe_history_from_extracts(master, raw.quote_history, start, as_of))
+    return master, (upsert(existing, bars) if existing is not None else bars)
+
+
 @dataclass
 class RunResult:
     """Where the stages of one daily run left their outputs."""

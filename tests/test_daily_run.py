@@ -32,3 +32,12 @@ def test_resume_starts_at_the_first_stage_without_output(spark):
     storage.write_snapshot(build_security_master(raw), f"{root}/master", "20261231")
     run = pl.daily_market_run(spark, raw, stored, root, "2026-12-31")
     assert run.written == {"master": False, "history": True, "bars": True, "bar_table": True}
+
+
+def test_lazy_composition_equals_the_written_run(spark):
+    sf_dir = scale_dir("sf0.001")
+    raw = raw_feeds(spark, sf_dir)
+    stored = read_feed(spark, sf_dir, "stored_bars")
+    _, merged = pl.build_market_tables(raw, "2010-01-01", "2026-12-31", existing=stored)
+    run = pl.daily_market_run(spark, raw, stored, storage.new_run_dir(spark, "lazy_vs_run"), "2026-12-31")
+    assert sorted(merged.collect()) == sorted(read_parquet_table(spark, run.bar_table, schemas.BARS).collect())

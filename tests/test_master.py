@@ -98,3 +98,13 @@ def test_exact_repeat_rows_count_once(spark, raw):
                           raw.stock_listing.unionByName(raw.stock_listing), raw.name_history, raw.new_listings,
                           raw.company_profile, raw.quote_history.unionByName(raw.quote_history))
     assert sorted(ms.build_security_master(doubled).collect()) == sorted(ms.build_security_master(raw).collect())
+
+
+def test_resolve_columns_numbers_later_copies(spark):
+    a = spark.createDataFrame([("600001.SH", "A", "x")], "ts_code string, name string, area string")
+    b = spark.createDataFrame([("600001.SH", "B", "y")], "ts_code string, name string, city string")
+    c = spark.createDataFrame([("600001.SH", "C")], "ts_code string, name string")
+    out = dict(ms.resolve_columns([("a", a), ("b", b), ("c", c)]))
+    assert out["a"].columns == ["ts_code", "name", "area"]
+    assert out["b"].columns == ["ts_code", "name_1", "city"]
+    assert out["c"].columns == ["ts_code", "name_2"]
