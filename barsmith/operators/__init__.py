@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: quotes, feeds, master, bars, merge and reports."""
