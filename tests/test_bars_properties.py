@@ -82,3 +82,18 @@ def test_rollups_equal_brute_force(spark, rows):
     df = spark.createDataFrame(daily, schemas.DAILY)
     got = sorted(tuple(r) for r in br.resample(df).collect())
     assert got == brute_force(daily)
+
+
+full_price = st.integers(100, 2000).map(lambda c: c / 100)
+complete_row = st.tuples(st.sampled_from(["600001.SH", "000002.SZ", "300003.SZ"]), st.integers(0, 800),
+                         full_price, full_price, full_price, full_price, volume, volume)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(complete_row, min_size=1, max_size=80, unique_by=lambda r: (r[0], r[1])))
+def test_volume_balances_across_cycles_without_null_prices(spark, rows):
+    from barsmith.operators.analytics import cycle_volume_reconciliation
+    daily = [(code, START + dt.timedelta(days=off), o, h, lo, c, 1.0, 0.5, 0.1, v, a)
+             for code, off, o, h, lo, c, v, a in rows]
+    bars = br.build_bars(spark.createDataFrame(daily, schemas.DAILY))
+    assert all(r["balanced"] for r in cycle_volume_reconciliation(bars).collect())

@@ -76,3 +76,18 @@ def test_column_pruning_reaches_the_scan(raw):
     plan = plan_of(qt.extract_inventory(raw))
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(re.findall(r"(\w+):", read_schema)) == {"ts_code", "trade_date", "file_name"}
+
+
+def test_no_unpartitioned_window_outside_the_calendar(spark):
+    sf_dir = scale_dir("sf0.01")
+    frames = {
+        "bars": jobs._bars(spark, sf_dir),
+        "master": jobs._master(spark, sf_dir),
+        "universe bars": jobs._universe_bars(spark, sf_dir),
+        "top movers": jobs.top_movers(spark, sf_dir),
+        "latest bar per cycle": jobs.latest_bar_per_cycle(spark, sf_dir),
+        "extract novelty": jobs.extract_novelty(spark, sf_dir),
+    }
+    for name, df in frames.items():
+        windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan_of(df))
+        assert windows and all(w.strip() for w in windows), (name, windows)
