@@ -21,10 +21,6 @@ from pyspark.sql import types as T
 from barsmith import schemas
 from barsmith.functions import exact_sum, round_half_even, starts_with_any, try_parse_date
 from barsmith.operators import feeds as fd
-from barsmith.operators.quotes import resolve_quote_deliveries
-
-# Feed names in join order; on a shared column name the earlier feed wins.
-FEED_ORDER = ["fundamentals", "listing", "name_changes", "ipos", "company", "quotes"]
 
 # Board screen: main boards of Shanghai and Shenzhen, without the science board.
 BOARD_PREFIXES = ("6", "3", "0")
@@ -58,7 +54,9 @@ class RawFeeds:
 
 
 def master_feeds(raw: RawFeeds) -> list[tuple[str, DataFrame]]:
-    """Each feed as the master takes it, in join order.
+    """Each feed as the master takes it, in join order (fundamentals, listing,
+    name changes, IPOs, company, quotes); on a shared column name the earlier
+    feed is the one ``MASTER_SOURCES`` reads.
 
     The listing, IPO and company feeds are not de-duplicated here: alignment
     compares each symbol's least and greatest row, so exact repeats already
@@ -274,10 +272,6 @@ def industry_cap_summary(master: DataFrame) -> DataFrame:
                  exact_sum("CMV").alias("total_CMV")))
 
 
-def resolved_quotes(raw: RawFeeds) -> DataFrame:
-    return resolve_quote_deliveries(raw.quote_history)
-
-
 # DuckDB statements over the raw tables that state what the master queries return.
 
 def _master_ctes(basic: str = "basic_history", names: str = "name_history", quotes: str = "quote_history") -> str:

@@ -38,11 +38,12 @@ def resolve_quote_deliveries(raw: DataFrame) -> DataFrame:
     """One current row per symbol and trading day.
 
     The row comes from the extract with the latest extract date and, among files
-    of that date, from the greatest file name. The date is compared as its
-    ``yyyyMMdd`` text, which orders like the date, so no row pays for parsing it. Its measures are taken as they are,
-    NULLs included. The ``row_number() = 1`` filter plans as a window group limit,
-    which keeps only the best row of each symbol-day in every map task before the
-    shuffle, so repeated deliveries are not all shuffled.
+    of that date, from the greatest file name; its measures are taken as they
+    are, NULLs included. The date is compared as its ``yyyyMMdd`` text, which
+    orders like the date, so no row pays for parsing it. The ``row_number() = 1``
+    filter plans as a window group limit, which keeps only the best row of each
+    symbol-day in every map task before the shuffle, so a hot group of copies is
+    cut down before it can land whole in one task.
     """
     typed = raw.select("ts_code", parse_date("trade_date", "trade_date").alias("trade_date"), *M, "file_name")
     latest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc(extract_date_text("file_name")),
