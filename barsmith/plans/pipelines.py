@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions import extract_date_text
-from barsmith.operators import analytics
 from barsmith.operators.bars import build_bars
 from barsmith.operators.master import RawFeeds, build_security_master
 from barsmith.operators.quotes import resolve_quote_deliveries
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
-from barsmith.sources.bar_table import analyze_table
+from barsmith.sources.bar_table import analyze_table, catalog_row_count
 from barsmith.sources.tables import read_parquet_table
 
 log = logging.getLogger("barsmith")
@@ -146,9 +145,8 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     merged_path, written["bar_table"] = storage.write_snapshot(
         upsert(stored, bars), f"{root}/bar_table", tag, partition_by="cycle")
     if written["bar_table"]:
-        analyze_table(spark, "barsmith_bars", merged_path)
-        counts = analytics.table_summary(read_parquet_table(spark, merged_path, schemas.BARS)).first()
-        log.info("bar table after %s: %d rows, %d symbols", as_of, counts["rows"], counts["symbols"])
+        analyze_table(spark, "barsmith_bars", merged_path, schemas.BAR_KEY)
+        log.info("bar table after %s: %s rows", as_of, catalog_row_count(spark, "barsmith_bars"))
     return RunResult(master_path, history_path, bars_path, merged_path, written)
 
 

@@ -8,6 +8,9 @@ and analysed, so later plans can use its statistics.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
@@ -59,13 +62,21 @@ class BarTable:
         return self.replace_with(upsert(base, updates))
 
     def analyze(self, path: str) -> None:
-        """Points the catalog table at ``path`` and computes its column statistics."""
-        analyze_table(self.spark, self.name, path)
+        """Points the catalog table at ``path`` and refreshes its size, row count and key statistics.
+
+        The optimizer uses the key columns (joins, filters on symbol, date and
+        cycle); sketching every measure as well would triple the cost of each
+        load for statistics no plan reads.
+        """
+        analyze_table(self.spark, self.name, path, schemas.BAR_KEY)
 
 
-def analyze_table(spark: SparkSession, name: str, path: str) -> None:
+def analyze_table(spark: SparkSession, name: str, path: str, columns: Sequence[str] | None = None) -> None:
     """Registers ``path`` as catalog table ``name`` and refreshes its statistics for the optimizer.
 
+    Table-level size and row count are always computed; column statistics for
+    ``columns``, or for all columns when none are named.
+
     A table of that name is replaced only if it is an external table (dropping
     one removes the catalog entry, never files); a managed table is an error.
     """
@@ -76,4 +87,14 @@ def analyze_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    which = "ALL COLUMNS" if columns is None else "COLUMNS " + ", ".join(columns)
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR {which}")
+
+
+def catalog_row_count(spark: SparkSession, name: str) -> int | None:
+    """The row count that the last ``ANALYZE`` stored for catalog table ``name``, if any."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Statistics'").collect()
+    if not rows:
+        return None
+    m = re.search(r"(\d+) rows", rows[0]["data_type"])
+    return int(m.group(1)) if m else None

@@ -49,7 +49,7 @@ def test_bar_table_versions_and_merge(spark):
     table.merge(bars.withColumn("close", F.lit(1.6)))
     assert storage.table_versions(spark, table.root) == [0, 1, 2]
     assert [r["close"] for r in table.read().collect()] == [1.6]
-    stats = spark.sql("DESCRIBE EXTENDED bars_test close").collect()
+    stats = spark.sql("DESCRIBE EXTENDED bars_test ts_code").collect()
     assert any(r[0] == "distinct_count" for r in stats)
 
 
@@ -97,3 +97,11 @@ def test_recommended_settings_scale_with_input():
     parts = int(big["spark.sql.shuffle.partitions"])
     assert parts % 8000 == 0 and parts * 256 * 1024 * 1024 >= 100 * 1024 ** 4
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_catalog_row_count_after_analyze(spark):
+    from barsmith.sources.bar_table import analyze_table, catalog_row_count
+    path = storage.new_run_dir(spark, "count_test")
+    spark.range(17).toDF("x").write.parquet(path)
+    analyze_table(spark, "barsmith_count_test", path, ["x"])
+    assert catalog_row_count(spark, "barsmith_count_test") == 17
