@@ -76,13 +76,27 @@ def rebuild_symbols(raw_quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     return build_bars(resolve_quote_deliveries(theirs).drop("file_name"))
 
 
+def merge_for_symbols(stored: DataFrame, rebuilt: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Merges ``rebuilt`` bars of ``symbols`` into ``stored`` without shuffling the other symbols.
+
+    Rows of symbols outside the set pass straight through (an anti-join against
+    the symbol set, which Spark broadcasts when it is small); only the touched
+    symbols' stored rows meet the rebuilt bars in the merge's shuffle.
+    """
+    codes = symbols.select("ts_code").distinct()
+    untouched = stored.join(codes, "ts_code", "left_anti")
+    theirs = stored.join(codes, "ts_code", "left_semi")
+    return untouched.unionByName(upsert(theirs, rebuilt))
+
+
 def refresh_bars(stored: DataFrame, raw_quotes: DataFrame, cutoff: str) -> DataFrame:
     """The bar table after folding in the extracts dated after ``cutoff``.
 
     Equal to merging a full rebuild of every touched symbol: untouched symbols
     keep their stored rows, touched ones gain or replace every rebuilt key.
     """
-    return upsert(stored, rebuild_symbols(raw_quotes, touched_symbols(raw_quotes, cutoff)))
+    touched = touched_symbols(raw_quotes, cutoff)
+    return merge_for_symbols(stored, rebuild_symbols(raw_quotes, touched), touched)
 
 
 def build_market_tables(raw: RawFeeds, start: str, as_of: str,
