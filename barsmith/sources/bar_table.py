@@ -55,9 +55,13 @@ class BarTable:
         return path
 
     def merge(self, updates: DataFrame, base: DataFrame | None = None) -> str:
-        """Upserts ``updates`` into the current version (or ``base``) and writes the next version."""
-        self.ensure()
+        """Upserts ``updates`` into the current version (or ``base``) and writes the next version.
+
+        A table without a version is created by this write (or, with no
+        ``base``, as an empty first version that the merge then reads).
+        """
         if base is None:
+            self.ensure()
             base = self.read()
         return self.replace_with(upsert(base, updates))
 
