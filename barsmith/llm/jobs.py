@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import (chat, decontamination, html_text, line_dedup, near_duplicates, packing, quality,
-                          token_files, toxicity)
+from barsmith.llm import (chat, decontamination, html_text, line_dedup, near_duplicates, packing, passages,
+                          quality, token_files, toxicity)
 from barsmith.llm.tables import read_table
 from barsmith.llm.tokens import default_tokenizer
 
@@ -56,6 +56,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage that a document shares, nearly word for word, with an earlier place."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
 def near_duplicates_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to; the one with the smallest doc_id is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
