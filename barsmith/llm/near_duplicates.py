@@ -40,7 +40,7 @@ HASHES = BANDS * ROWS
 LEAST_AGREEMENT = HASHES * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / HASHES) ** 0.5)
 BLOCK = 512
 PIVOTS = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(1 << 63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     areas = connected_components(stored(ties.distinct(), "bucket_ties"))
     areas = areas.join(areas.groupBy("component").agg(F.count("*").alias("n")), "component")
     # A doc_id may stand for several texts; the one that made the class has its digest.
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    # Neighbourhoods grow with the corpus, so neither side is broadcast at any size.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").hint("merge")
     members = stored(texts.join(areas.withColumnRenamed("component", "area"), "node").dropDuplicates(["node", "text"]),
                      "neighbourhoods")
     pivot = F.pmod(F.xxhash64(F.lit("pivot"), "node"), F.col("n")) < PIVOTS
