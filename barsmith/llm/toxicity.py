@@ -123,7 +123,9 @@ def fit_nnpu(positives: list[str | None], unlabelled: list[str | None], prior: f
             step = RATE * gradient / (np.sqrt(squares) + 1e-4)
             weights -= step[:n] + RATE * DECAY * weights
             bias -= step[n]
-    bias = -float(np.quantile(margins(aside)[0], 1 - prior))
+    least = np.quantile(margins(aside)[0], 1 - prior)
+    above = margins(np.concatenate([np.arange(n_pos), aside]))[0]
+    bias = -float(least + above[above > least].min(initial=least + 2)) / 2        # between two texts, never on one
     return {f: float(weights[i]) for f, i in ids.items()}, bias
 
 
