@@ -88,8 +88,7 @@ def fit_nnpu(positives: list[str | None], unlabelled: list[str | None], prior: f
              seed: int) -> tuple[dict[str, float], float]:
     """Feature weights and the bias of a linear classifier that minimises the non-negative risk.
 
-    A fifth of the unlabelled texts sets the bias: the share called toxic there
-    is the prior. Without examples every text gets one low score.
+    A fifth of the unlabelled texts sets the bias, by the prior. Without examples every text gets one low score.
     """
     rng = np.random.default_rng(seed)
     if not positives or len(unlabelled) < 10 or not (ids := _vocabulary(positives, unlabelled)):
@@ -123,9 +122,12 @@ def fit_nnpu(positives: list[str | None], unlabelled: list[str | None], prior: f
             step = RATE * gradient / (np.sqrt(squares) + 1e-4)
             weights -= step[:n] + RATE * DECAY * weights
             bias -= step[n]
-    least = np.quantile(margins(aside)[0], 1 - prior)
-    above = margins(np.concatenate([np.arange(n_pos), aside]))[0]
-    bias = -float(least + above[above > least].min(initial=least + 2)) / 2        # between two texts, never on one
+    # The share above the threshold is about the prior; the widest gap there parts the classes.
+    z = np.sort(np.append(margins(aside)[0], 2.0))
+    first, last = (int(len(aside) * (1 - share * prior)) for share in (1.5, 0.9))
+    last = int(np.searchsorted(z, z[last], "right")) - 1             # a gap of some width, even if many are alike
+    gap = max(first - 1, 0) + int(np.diff(z[max(first - 1, 0):last + 2]).argmax())
+    bias = -float(z[gap] + z[gap + 1]) / 2
     return {f: float(weights[i]) for f, i in ids.items()}, bias
 
 
