@@ -99,9 +99,9 @@ def align_feeds(feeds: Sequence[tuple[str, DataFrame]], key: str = "ts_code") ->
         differs = ~F.col(f"_least_{name}").eqNullSafe(F.col(name))
         test = F.when(differs, F.lit(f"{name}: ")).otherwise(F.lit(""))
         conflict = test if conflict is None else F.concat(conflict, test)
-    checked = F.when(conflict != "", F.raise_error(F.concat(
-        F.lit("two different rows in one feed for "), F.col(key), F.lit(" in "), conflict))).otherwise(F.col(key))
-    return grouped.select(checked.alias(key), *[F.col(name) for name, _ in feeds])
+    error = F.raise_error(F.concat(F.lit("two different rows in one feed for "), F.col(key), F.lit(" in "), conflict))
+    # Every column carries the check, so no filter on one of them can pass a conflict by.
+    return grouped.select(*[F.when(conflict != "", error).otherwise(F.col(c)).alias(c) for c in [key, *[n for n, _ in feeds]]])
 
 
 def resolve_columns(feeds: Sequence[tuple[str, DataFrame]], key: str = "ts_code") -> list[tuple[str, DataFrame]]:

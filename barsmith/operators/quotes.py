@@ -68,6 +68,21 @@ def latest_quote_extract(raw: DataFrame) -> DataFrame:
                          "file_name")
 
 
+SYMBOL_SHARES = 32
+
+
+def deliveries_of(raw: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Deliveries of the given symbols, with each symbol's days spread over SYMBOL_SHARES shares.
+
+    One symbol can hold a large part of all deliveries. Joined by symbol alone,
+    they would meet in one task and stay there for the resolution.
+    """
+    shares = symbols.select("ts_code").distinct().select(
+        "ts_code", F.explode(F.sequence(F.lit(0), F.lit(SYMBOL_SHARES - 1))).alias("_share"))
+    return (raw.withColumn("_share", F.pmod(F.hash("trade_date"), F.lit(SYMBOL_SHARES)))
+            .join(shares, ["ts_code", "_share"], "left_semi").drop("_share"))
+
+
 def extract_inventory(raw: DataFrame) -> DataFrame:
     """One row per landed file: its date, rows, distinct symbols and covered trading days."""
     day = parse_date("trade_date", "trade_date")

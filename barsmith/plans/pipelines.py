@@ -12,7 +12,7 @@ from barsmith import schemas
 from barsmith.functions import extract_date_text
 from barsmith.operators.bars import build_bars
 from barsmith.operators.master import RawFeeds, build_security_master
-from barsmith.operators.quotes import resolve_quote_deliveries
+from barsmith.operators.quotes import deliveries_of, resolve_quote_deliveries
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
 from barsmith.sources.bar_table import analyze_table, catalog_row_count
@@ -46,7 +46,7 @@ def universe_history_from_extracts(master: DataFrame, raw_quotes: DataFrame, sta
     """
     lo, hi = start.replace("-", ""), end.replace("-", "")
     in_range = raw_quotes.filter(F.col("trade_date").between(lo, hi))
-    theirs = in_range.join(master.select("ts_code"), "ts_code", "left_semi")
+    theirs = deliveries_of(in_range, master)
     return resolve_quote_deliveries(theirs).select(*DAILY_COLUMNS)
 
 
@@ -72,7 +72,7 @@ def rebuild_symbols(raw_quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     A corrected close changes the next kept bar's pre_close however far away, so
     a touched symbol is rebuilt whole. The semi-join runs before the resolution.
     """
-    theirs = raw_quotes.join(symbols, "ts_code", "left_semi")
+    theirs = deliveries_of(raw_quotes, symbols)
     return build_bars(resolve_quote_deliveries(theirs).drop("file_name"))
 
 

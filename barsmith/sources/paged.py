@@ -1,44 +1,31 @@
 """Paged vendor results: limit/offset pages landed as ``page=N`` folders, collected into one table.
 
-The vendor returns 5,000 rows a page and an empty page after the last one, so
-collection stops at the first page number that has no rows; pages after it are
-not part of the result. Rows are kept as they are, repeats included (the feeds
-remove paging repeats later).
+The vendor returns an empty page after the last one, so a landed page without
+rows ends the table; pages after it belong to an earlier, longer fetch. A page
+that was never landed is a loss and fails the job. Rows are kept as they are,
+repeats included (the feeds remove paging repeats later).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PAGE_SIZE = 5000
-
-
-def page_numbers(df: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Adds ``page``: the limit/offset page each row falls on, in the frame's current row order.
-
-    Row positions are global: each partition's rows are counted, the counts are
-    turned into offsets (one row per partition), and every row adds its offset
-    to its position within its partition. No task sees more than its partition.
-    """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    index = F.col("_offset") + (F.col("_pos") - F.col("_first"))
-    return joined.withColumn("page", F.floor(index / page_size).cast("int")).drop("_part", "_pos", "_first",
-                                                                               "_offset")
+from barsmith.sources.storage import list_children
 
 
 def collect_paged_feed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows of the pages under ``root`` before the first empty page, with their page number."""
+    landed = {int(m[1]) for name in list_children(spark, root) if (m := re.fullmatch(r"page=(\d+)", name))}
     with_page = T.StructType(list(schema.fields) + [T.StructField("page", T.IntegerType())])
     pages = spark.read.schema(with_page).parquet(root)
-    present = pages.select("page").distinct()
-    after = present.select((F.col("page") + 1).alias("page"))
-    gaps = after.join(present, "page", "left_anti").select("page").unionByName(
-        spark.range(1).select(F.lit(0).alias("page")).join(present, "page", "left_anti"))
-    first_empty = gaps.select(F.min("page")).scalar()
-    return pages.filter(F.col("page") < first_empty)
+    filled = {r.page for r in pages.select("page").distinct().collect()}       # one row per page
+    end = 0
+    while end in filled:
+        end += 1
+    if end not in landed:
+        raise FileNotFoundError(f"page {end} is missing under {root}; only an empty page ends a feed")
+    return pages.filter(F.col("page") < end)

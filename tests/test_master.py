@@ -108,3 +108,17 @@ def test_resolve_columns_numbers_later_copies(spark):
     assert out["a"].columns == ["ts_code", "name", "area"]
     assert out["b"].columns == ["ts_code", "name_1", "city"]
     assert out["c"].columns == ["ts_code", "name_2"]
+
+
+def test_conflicting_rows_fail_even_where_a_filter_would_drop_them(spark):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators.master import align_feeds
+
+    a = spark.createDataFrame([("1", 5)], "ts_code string, x int")
+    b = spark.createDataFrame([("2", 1), ("2", 2)], "ts_code string, y int")
+    aligned = align_feeds([("a", a), ("b", b)])
+    with pytest.raises(Exception, match="two different rows"):
+        aligned.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).count()
+    with pytest.raises(Exception, match="two different rows"):
+        aligned.filter(F.col("b")["y"] > 5).select("ts_code").collect()

@@ -91,3 +91,24 @@ def test_no_unpartitioned_window_outside_the_calendar(spark):
     for name, df in frames.items():
         windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan_of(df))
         assert windows and all(w.strip() for w in windows), (name, windows)
+
+
+def test_no_quotes_are_dealt_out_by_symbol_alone(spark, sf001):
+    """Without a broadcast, one symbol's deliveries still spread over many tasks."""
+    import re
+
+    from barsmith.plans import pipelines
+    from barsmith.sources.tables import Feeds
+
+    quotes = Feeds(spark, sf001).quote_history
+    symbols = quotes.select("ts_code").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = pipelines.universe_history_from_extracts(symbols, quotes, "2010-01-01", "2030-01-01")
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("_share" in d for d in dealt) and any("trade_date" in d for d in dealt)
+    assert sum(re.fullmatch(r"ts_code#\d+, \d+", d) is not None for d in dealt) <= 1      # the symbols' own distinct
