@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-
-import numpy as np
+import struct
 
 END_ID = 1
 CACHED_WORDS = 400_000
@@ -33,7 +32,7 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids)
                 for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
@@ -43,12 +42,10 @@ class WordTokenizer:
             return end
         pieces, known = text.replace("\n", " ").split(" "), self._known
         if new := [p for p in set(pieces) if p not in known]:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(pieces))
             known.update(zip(new, self._encode(new)))
         ids = b"".join([known[p] for p in pieces])
+        full = len(known) > CACHED_WORDS          # the words met first are the frequent ones, and stay
         for p in new:
-            if len(p) > LONGEST_CACHED:
+            if full or len(p) > LONGEST_CACHED:
                 del known[p]
         return ids + end
