@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.tables import stored
-from barsmith.llm.tokens import WordTokenizer
+from barsmith.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 PIECE_BITS = 44        # of the number of a piece within its length
@@ -112,7 +112,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = word_tokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

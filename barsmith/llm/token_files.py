@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.tables import stored
-from barsmith.llm.tokens import WordTokenizer
+from barsmith.llm.tokens import word_tokenizer
 from barsmith.sources.storage import new_run_dir
 
 MAGIC = b"IDSEF001"
@@ -176,7 +176,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, root: str | None = None)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if out is None:
-                    encoder = WordTokenizer(tokenizer)
+                    encoder = word_tokenizer(tokenizer)
                     out = TokenFileWriter(path, encoder.width)
                 out.append(doc_id, encoder.encode(text.as_py()))
                 n += 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from functools import lru_cache
 
 END_ID = 1
 CACHED_WORDS = 400_000
@@ -49,3 +50,9 @@ class WordTokenizer:
             if full or len(p) > LONGEST_CACHED:
                 del known[p]
         return ids + end
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which the later tasks of a worker find loaded and warm."""
+    return WordTokenizer(path)
