@@ -83,11 +83,12 @@ def extract_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the failing rows to a quarantine table and returns it."""
-    _, failing = qt.validate_quotes(_feeds(spark, tables_dir).quote_history)
-    path = storage.new_run_dir(spark, "quarantine")
-    failing.write.mode("overwrite").parquet(path)
-    return read_parquet_table(spark, path, schemas.QUARANTINE)
+    """Writes the passing and the failing rows to a table each and returns the failing ones."""
+    passing, failing = qt.validate_quotes(_feeds(spark, tables_dir).quote_history)
+    root = storage.new_run_dir(spark, "checked_quotes")
+    passing.write.parquet(f"{root}/passing")
+    failing.write.parquet(f"{root}/quarantine")
+    return read_parquet_table(spark, f"{root}/quarantine", schemas.QUARANTINE)
 
 
 def quote_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,8 +292,11 @@ def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folds recent extracts into the stored table as a new version and returns that version."""
     f = _feeds(spark, tables_dir)
-    return pl.refresh_bars(f.stored_bars, f.quote_history, REFRESH_CUTOFF)
+    table = BarTable(spark, storage.new_run_dir(spark, "bar_table"))
+    path = table.replace_with(pl.refresh_bars(f.stored_bars, f.quote_history, REFRESH_CUTOFF), analyze=False)
+    return read_parquet_table(spark, path, schemas.BARS)
 
 
 def stale_bar_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,9 @@ from barsmith.operators.master import RawFeeds, build_security_master
 from barsmith.operators.quotes import deliveries_of, resolve_quote_deliveries
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
-from barsmith.sources.bar_table import analyze_table, catalog_row_count
+from barsmith.sources.bar_table import analyze_table
 from barsmith.sources.tables import read_parquet_table
 
-log = logging.getLogger("barsmith")
-
 # History requested for every master symbol starts here unless told otherwise.
 HISTORY_START = "2010-01-01"
 
@@ -131,6 +128,9 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     snapshot is already committed, so a stopped run resumes at the first stage
     without output and a rerun changes nothing. Stages read the previous
     stage's snapshot, which also cuts the lineage. Any stage error fails the run.
+
+    The bars are merged into the bar table of the latest earlier run under
+    ``work_root``, or into ``stored`` if this is the first.
     """
     tag = as_of.replace("-", "")
     root = work_root.rstrip("/")
@@ -143,24 +143,24 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
         universe_history_from_extracts(master, raw.quote_history, start, as_of), f"{root}/history", tag)
     history = read_parquet_table(spark, history_path, schemas.DAILY)
 
-    if written["history"]:
-        found = history.select("ts_code").distinct()
-        missing = master.select("ts_code").join(found, "ts_code", "left_anti")
-        missing_path, _ = storage.write_snapshot(missing, f"{root}/missing_history", tag, if_exists="overwrite")
-        requested = master.count()
-        failed = spark.read.schema("ts_code STRING").parquet(missing_path).count()
-        log.info("history for %s: %d symbols requested, %d found, %d failed",
-                 as_of, requested, requested - failed, failed)
+    found = history.select("ts_code").distinct()
+    missing_path, _ = storage.write_snapshot(master.select("ts_code").join(found, "ts_code", "left_anti"),
+                                             f"{root}/missing_history", tag)
+    requested, failed = master.count(), spark.read.schema("ts_code STRING").parquet(missing_path).count()
+    print(f"history {as_of}: {requested} symbols requested, {requested - failed} found, {failed} failed")
 
     bars_path, written["bars"] = storage.write_snapshot(
         build_bars(history), f"{root}/bars", tag, partition_by="cycle")
     bars = read_parquet_table(spark, bars_path, schemas.BARS)
 
+    earlier = [d for d in storage.snapshot_dates(spark, f"{root}/bar_table") if d < tag]
+    if earlier:
+        stored = read_parquet_table(spark, storage.snapshot_path(f"{root}/bar_table", earlier[-1]), schemas.BARS)
     merged_path, written["bar_table"] = storage.write_snapshot(
         upsert(stored, bars), f"{root}/bar_table", tag, partition_by="cycle")
     if written["bar_table"]:
         analyze_table(spark, "barsmith_bars", merged_path, schemas.BAR_KEY)
-        log.info("bar table after %s: %s rows", as_of, catalog_row_count(spark, "barsmith_bars"))
+    print(f"bar table {as_of}: {read_parquet_table(spark, merged_path, schemas.BARS).count()} rows")
     return RunResult(master_path, history_path, bars_path, merged_path, written)
 
 

@@ -41,3 +41,14 @@ def test_lazy_composition_equals_the_written_run(spark):
     _, merged = pl.build_market_tables(raw, "2010-01-01", "2026-12-31", existing=stored)
     run = pl.daily_market_run(spark, raw, stored, storage.new_run_dir(spark, "lazy_vs_run"), "2026-12-31")
     assert sorted(merged.collect()) == sorted(read_parquet_table(spark, run.bar_table, schemas.BARS).collect())
+
+
+def test_the_next_day_merges_into_the_last_bar_table(spark, capsys):
+    sf_dir = scale_dir("sf0.001")
+    raw, root = raw_feeds(spark, sf_dir), storage.new_run_dir(spark, "two_days")
+    first = pl.daily_market_run(spark, raw, read_feed(spark, sf_dir, "stored_bars"), root, "2026-12-31")
+    second = pl.daily_market_run(spark, raw, spark.createDataFrame([], schemas.BARS), root, "2027-01-04")
+    assert all(second.written.values())
+    rows = sorted(read_parquet_table(spark, first.bar_table, schemas.BARS).collect())
+    assert sorted(read_parquet_table(spark, second.bar_table, schemas.BARS).collect()) == rows
+    assert f"bar table 2027-01-04: {len(rows)} rows" in capsys.readouterr().out
