@@ -175,6 +175,42 @@ def extract_novelty(raw: DataFrame) -> DataFrame:
                     "corrected_keys"))
 
 
+def quote_versions(raw: DataFrame, landings: DataFrame) -> DataFrame:
+    """Every value a symbol-day ever had, with the landing times between which it was current.
+
+    At any time the current delivery is, among those landed by then, the one of
+    the latest extract; a late file with an older date changes nothing. Files
+    without a landing time count as landed before all others (``known_from``
+    NULL). Consecutive deliveries with equal measures are one version.
+    """
+    landed = _deliveries(raw).join(landings.select("file_name", "landed_at"), "file_name", "left")
+    in_time = Window.partitionBy(*DAY_KEY).orderBy(F.asc_nulls_first("landed_at"))
+    newest = F.max(F.struct("extract_date", "file_name", "version")).over(
+        in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow))["version"]
+    began = (F.row_number().over(in_time) == 1) | ~F.col("current").eqNullSafe(F.lag("current").over(in_time))
+    return (landed.withColumn("current", newest)
+            .withColumn("_began", began).filter("_began")
+            .select(*DAY_KEY, "current.*", F.col("landed_at").alias("known_from"),
+                    F.lead("landed_at").over(in_time).alias("known_to")))
+
+
+def repair_quotes(raw: DataFrame) -> DataFrame:
+    """Per symbol-day its newest sound delivery, or its newest one if none is sound.
+
+    ``status`` tells whether that is the 'current' delivery, an older one that
+    replaces a broken one ('repaired'), or a broken one to fetch again ('refetch').
+    Copies collapse in each map task, as both choices are aggregates.
+    """
+    sound = F.size("reasons") == 0
+    age = [extract_date_text("file_name"), F.col("file_name")]
+    best = (with_quote_reasons(raw)
+            .groupBy("ts_code", parse_date("trade_date", "trade_date").alias("trade_date"))
+            .agg(F.max_by(F.struct(*M, "file_name", sound.alias("sound")), F.struct(sound, *age)).alias("best"),
+                 F.max(F.struct(*age, sound.alias("sound")))["sound"].alias("newest_sound")))
+    status = (F.when(F.col("newest_sound"), "current").when(F.col("best.sound"), "repaired").otherwise("refetch"))
+    return best.select(*DAY_KEY, *[F.col("best")[c].alias(c) for c in [*M, "file_name"]], status.alias("status"))
+
+
 # DuckDB statements over the raw tables that state what the operators above
 # return; the tests compare each operator with its statement.
 
@@ -252,3 +288,38 @@ SELECT file_name, any_value(extract_date) AS extract_date,
        count(*) FILTER (WHERE n > 1 AND version IS DISTINCT FROM prev) AS corrected_keys
 FROM k GROUP BY file_name
 """
+
+QUOTE_VERSIONS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ts_code, strptime(trade_date, '%Y%m%d')::DATE AS trade_date, landed_at,
+         right(file_name, 12) || file_name AS age,
+         {{{', '.join(f"'{m}': {m}" for m in M)}}} AS version
+  FROM quote_history LEFT JOIN extract_landings USING (file_name)),
+times AS (SELECT DISTINCT ts_code, trade_date, landed_at FROM d),
+known AS (
+  SELECT t.ts_code, t.trade_date, t.landed_at, arg_max(d.version, d.age) AS version
+  FROM times t JOIN d ON d.ts_code = t.ts_code AND d.trade_date = t.trade_date
+                     AND (d.landed_at IS NULL OR d.landed_at <= t.landed_at)
+  GROUP BY ALL),
+began AS (
+  SELECT * FROM known
+  WINDOW w AS (PARTITION BY ts_code, trade_date ORDER BY landed_at NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR version IS DISTINCT FROM lag(version) OVER w)
+SELECT ts_code, trade_date, {', '.join(f'version.{m} AS {m}' for m in M)}, landed_at AS known_from,
+       lead(landed_at) OVER (PARTITION BY ts_code, trade_date ORDER BY landed_at NULLS FIRST) AS known_to
+FROM began
+"""
+
+REPAIR_QUOTES_SQL = f"""
+WITH broken AS ({VALIDATE_QUOTES_SQL}),
+checked AS (
+  SELECT *, right(file_name, 12) AS extract,
+         NOT EXISTS (SELECT 1 FROM broken b WHERE b.ts_code = q.ts_code AND b.trade_date = q.trade_date
+                     AND b.file_name = q.file_name) AS sound
+  FROM quote_history q)
+SELECT ts_code, strptime(trade_date, '%Y%m%d')::DATE AS trade_date, {', '.join(M)}, file_name,
+       CASE WHEN first_value(sound) OVER (PARTITION BY ts_code, trade_date ORDER BY extract DESC, file_name DESC)
+            THEN 'current' WHEN sound THEN 'repaired' ELSE 'refetch' END AS status
+FROM checked
+QUALIFY row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY sound DESC, extract DESC, file_name DESC) = 1
+"""

@@ -17,6 +17,7 @@ from barsmith.operators import bars as br
 from barsmith.operators import feeds as fd
 from barsmith.operators import master as ms
 from barsmith.operators import quotes as qt
+from barsmith.operators import research as rs
 from barsmith.operators import upsert as up
 from barsmith.plans import pipelines as pl
 from barsmith.sources import storage
@@ -95,6 +96,27 @@ def quote_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qt.quote_corrections(_feeds(spark, tables_dir).quote_history)
 
 
+def quote_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = _feeds(spark, tables_dir)
+    return qt.quote_versions(f.quote_history, f.extract_landings)
+
+
+def repair_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the repaired quotes and the list of symbol-days to fetch again; returns the quotes."""
+    root = storage.new_run_dir(spark, "repaired_quotes")
+    qt.repair_quotes(_feeds(spark, tables_dir).quote_history).write.parquet(f"{root}/quotes")
+    repaired = spark.read.parquet(f"{root}/quotes")
+    repaired.filter("status = 'refetch'").select("ts_code", "trade_date").write.parquet(f"{root}/refetch")
+    return repaired
+
+
+def archive_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every trading day's quotes as its own snapshot and returns the archive read back."""
+    root = storage.new_run_dir(spark, "quote_archive")
+    pl.archive_daily_quotes(spark, _resolved(spark, tables_dir), root)
+    return read_parquet_table(spark, root, schemas.ARCHIVED_QUOTES)
+
+
 def extract_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qt.extract_novelty(_feeds(spark, tables_dir).quote_history)
 
@@ -265,6 +287,31 @@ def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, run.bar_table, schemas.BARS)
 
 
+def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run replayed for ``REPLAY_DATES``; returns the bar table after the last."""
+    path = pl.replay_daily_runs(spark, raw_feeds(spark, tables_dir), _feeds(spark, tables_dir).stored_bars,
+                                storage.new_run_dir(spark, "replay"), pl.REPLAY_DATES, HISTORY_START)
+    return read_parquet_table(spark, path, schemas.BARS)
+
+
+# Research tables
+
+def adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.adjusted_bars(_resolved(spark, tables_dir))
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.technical_indicators(_bars(spark, tables_dir))
+
+
+def research_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.research_panel(_resolved(spark, tables_dir), _feeds(spark, tables_dir).basic_history)
+
+
+def factor_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.factor_backtest(research_panel(spark, tables_dir))
+
+
 # The stored bar table
 
 def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from barsmith.operators import bars as br
 from barsmith.operators import feeds as fd
 from barsmith.operators import master as ms
 from barsmith.operators import quotes as qt
+from barsmith.operators import research as rs
 from barsmith.operators import upsert as up
 from barsmith.plans import pipelines as pl
 
@@ -79,6 +80,14 @@ IPO_FIRST_DAY_SQL = f"{_RESOLVED} {an.IPO_FIRST_DAY_BODY}"
 SYMBOL_ACTIVITY_SUMMARY_SQL = f"{_RESOLVED} {an.SYMBOL_ACTIVITY_SUMMARY_BODY}"
 APPROX_TOP_VOLUME_SYMBOLS_SQL = f"{_RESOLVED} {an.TOP_VOLUME_BODY}"
 
+QUOTE_VERSIONS_SQL = qt.QUOTE_VERSIONS_SQL
+REPAIR_QUOTES_SQL = qt.REPAIR_QUOTES_SQL
+ARCHIVE_DAILY_QUOTES_SQL = pl.ARCHIVE_DAILY_QUOTES_SQL
+REPLAY_DAILY_RUNS_SQL = pl.REPLAY_DAILY_RUNS_SQL
+ADJUSTED_BARS_SQL = rs.ADJUSTED_BARS_SQL
+RESEARCH_PANEL_SQL = rs.RESEARCH_PANEL_SQL
+FACTOR_BACKTEST_SQL = rs.FACTOR_BACKTEST_SQL
+
 # Job name -> statement, for every job with a fixed result.
 QUERY_SQL = {
     name[: -len("_SQL")].lower(): value

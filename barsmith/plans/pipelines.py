@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions import extract_date_text
 from barsmith.operators.bars import build_bars
-from barsmith.operators.master import RawFeeds, build_security_master
+from barsmith.operators.feeds import QUOTE_EXCLUDED, exclude_prefixes
+from barsmith.operators.master import RawFeeds, build_security_master, cut_feeds_as_of
 from barsmith.operators.quotes import deliveries_of, resolve_quote_deliveries
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
@@ -164,12 +165,54 @@ def daily_market_run(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work
     return RunResult(master_path, history_path, bars_path, merged_path, written)
 
 
+def replay_daily_runs(spark: SparkSession, raw: RawFeeds, stored: DataFrame, work_root: str, dates: list[str],
+                      start: str = HISTORY_START) -> str:
+    """Runs the daily job for past dates in turn, each on the feeds as they stood then.
+
+    Every run merges into the table that the run before left under ``work_root``
+    and keeps its own as a dated snapshot. Finished stages are skipped, so a
+    stopped replay resumes there. Returns the path of the last run's table.
+    """
+    for as_of in sorted(dates):
+        known = cut_feeds_as_of(raw, as_of.replace("-", ""))
+        path = daily_market_run(spark, known, stored, work_root, as_of, start).bar_table
+    return path
+
+
+def archive_daily_quotes(spark: SparkSession, resolved: DataFrame, root: str) -> list[str]:
+    """Keeps one snapshot folder per trading day under ``root``; returns the days it wrote.
+
+    A day is written if it is new or if its rows differ from the archived ones,
+    judged by their number and the sum of their hashes. Spark moves a day's
+    folder into place only when all tasks are done, so readers see no half-written
+    day, and a stopped run writes the rest when repeated.
+    """
+    def digests(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64("ts_code", *[F.coalesce(F.col(m).cast("string"), F.lit("")) for m in schemas.MEASURES])
+        return rows.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.sum(row.cast("decimal(20,0)")).alias("hashes"))
+
+    days = (exclude_prefixes(resolved, QUOTE_EXCLUDED).select(*DAILY_COLUMNS)
+            .withColumn("snapshot", F.date_format("trade_date", "yyyyMMdd")))
+    changed = digests(days)
+    if storage.path_exists(spark, root):
+        changed = changed.join(digests(read_parquet_table(spark, root, schemas.ARCHIVED_QUOTES)),
+                               ["snapshot", "rows", "hashes"], "left_anti")
+    names = sorted(r["snapshot"] for r in changed.select("snapshot").collect())      # one per trading day at most
+    if names:
+        # A fixed number of tasks: thousands of small day files take their time in opening, not in bytes.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (days.filter(F.col("snapshot").isin(names)).repartition(tasks, "snapshot")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(root))
+    return names
+
+
 # DuckDB statements over the raw tables that state what the compositions return.
 
-def _universe_ctes(start: str = HISTORY_START, end: str = "2026-12-31") -> str:
+def _universe_ctes(start: str = HISTORY_START, end: str = "2026-12-31", **tables: str) -> str:
     from barsmith.operators.bars import bars_sql
     from barsmith.operators.master import _MASTER_SELECT, _master_ctes
-    return f"""{_master_ctes()},
+    return f"""{_master_ctes(**tables)},
 master AS ({_MASTER_SELECT}),
 history AS (
   SELECT ts_code, trade_date, open, high, low, close, pre_close, change, pct_chg, vol, amount FROM resolved
@@ -216,3 +259,28 @@ REFRESH_BARS_SQL = (
     + _bars_ctes("theirs") + _UPSERT_BODY)
 
 DAILY_MARKET_RUN_SQL = f"WITH {UNIVERSE_CTES}, bars AS (SELECT * FROM ubars) {_UPSERT_BODY}"
+
+REPLAY_DATES = ["2022-12-30", "2024-12-31", "2026-12-31"]
+
+
+def _replay_sql() -> str:
+    """Each run reads the feeds cut at its date and the table of the run before."""
+    table, runs = "stored_bars", []
+    for as_of in REPLAY_DATES:
+        day = as_of.replace("-", "")
+        ctes = _universe_ctes(end=as_of, basic="basic_cut", names="names_cut", quotes="quotes_cut")
+        runs.append(f"""run_{day} AS (
+  WITH basic_cut AS (SELECT * FROM basic_history WHERE trade_date <= '{day}'),
+  names_cut AS (SELECT * FROM name_history WHERE ann_date IS NULL OR ann_date <= '{day}'),
+  quotes_cut AS (SELECT * FROM quote_history WHERE regexp_extract(file_name, '(\\d{{8}})\\.csv$', 1) <= '{day}'),
+  {ctes}, bars AS (SELECT * FROM ubars) {_UPSERT_BODY.replace('FROM stored_bars', f'FROM {table}')})""")
+        table = f"run_{day}"
+    return f"WITH {', '.join(runs)} SELECT * FROM {table}"
+
+
+REPLAY_DAILY_RUNS_SQL = _replay_sql()
+
+ARCHIVE_DAILY_QUOTES_SQL = f"""
+WITH {BARS_CTES}
+SELECT *, strftime(trade_date, '%Y%m%d') AS snapshot FROM daily WHERE NOT regexp_matches(ts_code, '^[89]')
+"""

@@ -78,6 +78,9 @@ DAILY = _fields(
     "pre_close DOUBLE, change DOUBLE, pct_chg DOUBLE, vol DOUBLE, amount DOUBLE"
 )
 
+# Daily rows in the archive of one snapshot per trading day, named yyyyMMdd.
+ARCHIVED_QUOTES = T.StructType([*DAILY.fields, T.StructField("snapshot", T.StringType())])
+
 SECURITY_MASTER = _fields(
     "ts_code STRING, name STRING, industry STRING, fullname STRING, area STRING, city STRING, "
     "close DOUBLE, TMC DOUBLE, CMV DOUBLE, list_date DATE, ipo_date DATE, ann_date DATE, "
@@ -87,6 +90,10 @@ SECURITY_MASTER = _fields(
     "profit_yoy DOUBLE, holder_num BIGINT"
 )
 
+# When each extract file reached the landing area.
+EXTRACT_LANDINGS = T.StructType([T.StructField("file_name", T.StringType()),
+                                 T.StructField("landed_at", T.TimestampNTZType())])
+
 # Landed quote rows set aside with the names of the rules they break.
 QUARANTINE = T.StructType(list(QUOTE_HISTORY.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
@@ -106,4 +113,5 @@ FEEDS = {
     "new_listings": NEW_LISTINGS,
     "basic_history": BASIC_HISTORY,
     "stored_bars": BARS,
+    "extract_landings": EXTRACT_LANDINGS,
 }
