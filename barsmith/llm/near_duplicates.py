@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,19 +92,22 @@ def bands(minima: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """Per document a hash of its text, the size of its set, a 128-bit digest of it and its band keys."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             rows = []
-            for doc_id, tie, text in zip(batch.doc_id, batch.tie, batch.text):
-                own = shingles(text, size, known)
+            # One text at a time becomes a Python string; a batch of them can hold very long ones.
+            for doc_id, tie, text in zip(batch["doc_id"].to_pylist(), batch["tie"].to_pylist(), batch["text"]):
+                own = shingles(text.as_py(), size, known)
                 digest = xxhash.xxh3_128_digest(own.tobytes())
                 rows.append((doc_id, tie, len(own), int.from_bytes(digest[:8], "little", signed=True),
                              int.from_bytes(digest[8:], "little", signed=True), bands(signature(own)) if len(own) else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "tie", "n_shingles", "set_a", "set_b", "bands"])
-            yield out.astype({"doc_id": "Int64"})
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text").mapInPandas(
+    names = ["doc_id", "tie", "n_shingles", "set_a", "set_b", "bands"]
+    types = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text").mapInArrow(
         sketch, "doc_id long, tie long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from bisect import bisect_right
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,10 +79,12 @@ def measure(text: str | None, pack: zstandard.ZstdCompressor) -> tuple:
 def quality(text: Column) -> Column:
     """A struct of the statistics and the verdict (FIELDS) of each text."""
     names = [f.split()[0] for f in FIELDS.split(", ")]
+    arrow = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+    kinds = pa.struct([(name, arrow[kind]) for name, kind in map(str.split, FIELDS.split(", "))])
 
-    @F.pandas_udf(FIELDS)
-    def measured(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(FIELDS)
+    def measured(texts: pa.Array) -> pa.Array:
         pack = zstandard.ZstdCompressor(level=LEVEL)
-        return pd.DataFrame([measure(t, pack) for t in texts], columns=names)
+        return pa.array([dict(zip(names, measure(t.as_py(), pack))) for t in texts], kinds)
 
     return measured(text)
