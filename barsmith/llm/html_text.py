@@ -2,21 +2,24 @@
 
 A site's menus, banners and footers stand on many of its pages, so every element
 of a page is hashed with all it contains, and Spark counts on how many pages of
-the host each hash occurs. What recurs is template and is deleted; so are
-elements that never hold an article's text, by their tag, role or class. The
-article itself (an ``article`` or ``main`` element) is told from the template by
-its tag: copied articles recur too, and their text stays. Inside it only
-containers found on most pages of the host go.
+the host each hash occurs. What stands on a good share of them is template and is
+deleted; so are elements that never hold an article's text, by their tag, role or
+class. The article itself (an ``article`` or ``main`` element) is told from the
+template by its tag: copied articles recur too, and their text stays. Inside it
+only containers found in most articles of the host go.
+
+Pages with equal text count once, and so do equal articles, however often a host
+repeats them. As template is a share of the pages, a host has at most a few times
+as many template elements as a page has elements.
 
 White space becomes one space, and so does every boundary between blocks. A null
 or empty page has an empty text. A page without a host is read without template
-counts. Repeated rows count as pages of their own and get equal texts.
+counts. Repeated rows count once and get equal texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.tables import stored
 
-#: An element outside the article is template from this many pages of a host on.
+#: No element is template on fewer pages of a host.
 MIN_PAGES = 5
-#: A container inside the article is template on more than this share of a host's pages.
+#: An element outside the article is template on more than this share of a host's distinct pages.
+PAGE_SHARE = 0.2
+#: A container inside the article is template in more than this share of a host's distinct articles.
 ARTICLE_SHARE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,10 +52,11 @@ BOILERPLATE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb bre
 
 
 class _Element:
-    __slots__ = ("tag", "first", "last", "inside", "main", "drop", "content")
+    __slots__ = ("tag", "first", "last", "inside", "main", "drop", "holds_main", "content")
 
     def __init__(self, tag: str, first: int, inside: bool, main: bool, drop: bool):
         self.tag, self.first, self.last, self.inside, self.main, self.drop = tag, first, first, inside, main, drop
+        self.holds_main = False
         self.content: list[str] = []
 
 
@@ -103,7 +109,11 @@ class Page(HTMLParser):
         drop = (tag in NEVER_TEXT or role in BOILERPLATE_ROLES or not BOILERPLATE_NAMES.isdisjoint(names)
                 or "hidden" in about or about.get("aria-hidden") == "true"
                 or tag == "header" and not inside)
-        self._open.append(_Element(tag, len(self.pieces), inside, tag in ("article", "main") or role == "main", drop))
+        main = tag in ("article", "main") or role == "main"
+        if main:
+            for e in self._open:
+                e.holds_main = True
+        self._open.append(_Element(tag, len(self.pieces), inside, main, drop))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)       # a slash ends void elements only
@@ -119,15 +129,27 @@ class Page(HTMLParser):
         if self._open:
             self._open[-1].content.append(" ".join(data.split()))
 
-    def candidates(self) -> set[int]:
-        """Hashes that can mark a template: elements outside the article and containers inside."""
-        return {h for e, h in self.elements if not e.main and (not e.inside or e.tag in CONTAINERS)
-                and e.tag not in ("html", "body")}
+    def may_recur(self, e: _Element) -> bool:
+        """Whether an element can be template: outside the article without holding it, or a container inside."""
+        return not e.main and (e.tag in CONTAINERS if e.inside else not e.holds_main and e.tag not in ("html", "body"))
+
+    def candidates(self) -> Iterator[tuple[bool, int, list[int]]]:
+        """The hashes that can mark a template: of each article (True, its hash) and of the page around (False, its hash)."""
+        around, within = set(), set()
+        for e, h in self.elements:                     # an article ends after all it contains
+            if e.main and not e.inside:
+                yield True, h, sorted(within)
+                within = set()
+            elif self.may_recur(e):
+                (within if e.inside else around).add(h)
+        if self.pieces:
+            text = " ".join("".join(self.pieces).split()).encode("utf-8", "replace")
+            yield False, int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True), sorted(around)
 
     def text(self, templates: frozenset[int]) -> str:
         gone = [False] * len(self.pieces)
         for e, h in self.elements:
-            if e.drop or h in templates and not e.main and (not e.inside or e.tag in CONTAINERS):
+            if e.drop or h in templates and self.may_recur(e):
                 gone[e.first:e.last] = [True] * (e.last - e.first)
         mains = [e for e, _ in self.elements if e.main and not e.inside and not all(gone[e.first:e.last])]
         if mains:
@@ -140,23 +162,20 @@ class Page(HTMLParser):
 def site_templates(pages: DataFrame) -> DataFrame:
     """Per host of ``pages`` (host, html) the hashes of the elements that recur on it."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: Counter[tuple[str, int, bool]] = Counter()
-            for host, html in zip(batch.host, batch.html):
-                page = Page(html)
-                inside = {h for e, h in page.elements if e.inside}
-                seen.update((host, h, h in inside) for h in page.candidates())
-                seen[host, 0, False] += 1                  # the page itself
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "hash", "inside", "n"])
-
-    counts = (pages.filter("host is not null").select("host", "html")
-              .mapInPandas(count, "host string, hash long, inside boolean, n long")
-              .groupBy("host", "hash", "inside").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_PAGES))
-    counts = stored(counts, "site_elements")
-    n_pages = counts.filter("hash = 0").select("host", F.col("n").alias("pages"))
-    return (counts.filter("hash != 0").join(n_pages, "host")
-            .filter(~F.col("inside") | (F.col("n") > ARTICLE_SHARE * F.col("pages")))
+            yield pd.DataFrame([(host, *found) for host, html in zip(batch.host, batch.html) for found in Page(html).candidates()],
+                               columns=["host", "inside", "of", "hashes"])
+
+    distinct = (pages.filter("host is not null").select("host", "html")
+                .mapInPandas(find, "host string, inside boolean, of long, hashes array<long>")
+                .groupBy("host", "inside", "of").agg(F.min("hashes").alias("hashes")))
+    # A null hash counts the page or article itself.
+    counts = stored(distinct.select("host", "inside", F.explode(F.concat("hashes", F.array(F.lit(None).cast("long")))).alias("hash"))
+                    .groupBy("host", "inside", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES), "site_elements")
+    totals = counts.filter("hash is null").select("host", "inside", F.col("n").alias("total"))
+    return (counts.filter("hash is not null").join(totals, ["host", "inside"])
+            .filter(F.col("n") > F.when(F.col("inside"), ARTICLE_SHARE).otherwise(PAGE_SHARE) * F.col("total"))
             .groupBy("host").agg(F.collect_set("hash").alias("templates")))
 
 
