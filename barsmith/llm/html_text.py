@@ -46,17 +46,22 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 NEVER_TEXT = frozenset("aside audio button canvas datalist dialog footer form head iframe nav noscript object script "
                        "select style svg template textarea title video".split())
 BOILERPLATE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
-BOILERPLATE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-                              "cookies disqus menu modal nav navbar navigation newsletter notice popup promo share "
-                              "sidebar social sponsored subscribe".split())
+#: Whole class names and ids. They never drop an article, or an element that holds one.
+BOILERPLATE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookie-banner "
+                              "cookie-notice cookies main-nav menu modal nav nav-menu navbar navigation newsletter notice "
+                              "popup promo related-posts share share-buttons sidebar site-footer site-nav social "
+                              "social-links sponsored subscribe".split())
+#: Comments inside an article are often articles of their own, which do not make their container one.
+COMMENT_NAMES = frozenset("comment comment-list comments comments-area disqus disqus_thread".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Element:
-    __slots__ = ("tag", "first", "last", "inside", "main", "drop", "holds_main", "content")
+    __slots__ = ("tag", "first", "last", "inside", "main", "drop", "names", "holds_main", "content")
 
-    def __init__(self, tag: str, first: int, inside: bool, main: bool, drop: bool):
+    def __init__(self, tag: str, first: int, inside: bool, main: bool, drop: bool, names: set[str]):
         self.tag, self.first, self.last, self.inside, self.main, self.drop = tag, first, first, inside, main, drop
-        self.holds_main = False
+        self.names, self.holds_main = names, False
         self.content: list[str] = []
 
 
@@ -104,16 +109,15 @@ class Page(HTMLParser):
             self.pieces.append(" ")
         inside = bool(self._open) and (self._open[-1].inside or self._open[-1].main)
         about = dict(attrs) if attrs else {}
-        names = f"{about.get('class') or ''} {about.get('id') or ''}".lower().replace("-", " ").replace("_", " ").split()
+        names = set(f"{about.get('class') or ''} {about.get('id') or '' if tag not in HEADINGS else ''}".lower().split())
         role = (about.get("role") or "").lower()
-        drop = (tag in NEVER_TEXT or role in BOILERPLATE_ROLES or not BOILERPLATE_NAMES.isdisjoint(names)
-                or "hidden" in about or about.get("aria-hidden") == "true"
+        drop = (tag in NEVER_TEXT or role in BOILERPLATE_ROLES or "hidden" in about or about.get("aria-hidden") == "true"
                 or tag == "header" and not inside)
         main = tag in ("article", "main") or role == "main"
-        if main:
+        if main and not (inside and any(not COMMENT_NAMES.isdisjoint(e.names) for e in self._open if e.inside)):
             for e in self._open:
                 e.holds_main = True
-        self._open.append(_Element(tag, len(self.pieces), inside, main, drop))
+        self._open.append(_Element(tag, len(self.pieces), inside, main, drop, names))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)       # a slash ends void elements only
@@ -129,6 +133,10 @@ class Page(HTMLParser):
         if self._open:
             self._open[-1].content.append(" ".join(data.split()))
 
+    def named_boilerplate(self, e: _Element) -> bool:
+        return not (e.main or e.holds_main or e.tag in ("html", "body")
+                    or BOILERPLATE_NAMES.isdisjoint(e.names) and COMMENT_NAMES.isdisjoint(e.names))
+
     def may_recur(self, e: _Element) -> bool:
         """Whether an element can be template: outside the article without holding it, or a container inside."""
         return not e.main and (e.tag in CONTAINERS if e.inside else not e.holds_main and e.tag not in ("html", "body"))
@@ -149,7 +157,7 @@ class Page(HTMLParser):
     def text(self, templates: frozenset[int]) -> str:
         gone = [False] * len(self.pieces)
         for e, h in self.elements:
-            if e.drop or h in templates and self.may_recur(e):
+            if e.drop or self.named_boilerplate(e) or h in templates and self.may_recur(e):
                 gone[e.first:e.last] = [True] * (e.last - e.first)
         mains = [e for e, _ in self.elements if e.main and not e.inside and not all(gone[e.first:e.last])]
         if mains:
