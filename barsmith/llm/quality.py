@@ -60,7 +60,9 @@ def compression_verdict(raw: bytes, pack: zstandard.ZstdCompressor) -> tuple[flo
         return 0.0, 0.0, False
     ratio = len(raw) / len(pack.compress(raw))
     _, low, high = BANDS[bisect_right(BANDS, len(raw), key=lambda b: b[0]) - 1]
-    chunks = [raw[i:i + CHUNK] for i in range(0, len(raw) - CHUNK + 1, CHUNK)] if len(raw) >= 2 * CHUNK else []
+    # The last chunk ends with the text and may overlap the one before.
+    starts = [*range(0, len(raw) - CHUNK, CHUNK), len(raw) - CHUNK] if len(raw) > CHUNK else []
+    chunks = [raw[i:i + CHUNK] for i in starts]
     odd = sum(not CHUNK_BAND[0] <= CHUNK / len(pack.compress(c)) <= CHUNK_BAND[1] for c in chunks) / max(len(chunks), 1)
     return ratio, odd, low <= ratio <= high and odd <= MAX_ODD_CHUNKS
 
