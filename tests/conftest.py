@@ -1,32 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from barsmith import schemas
-
-TABLES = list(schemas.FEEDS)
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from landed import duck_views, scale_dir
 
 
 @pytest.fixture(scope="session")
@@ -46,13 +28,6 @@ def spark():
     session.stop()
 
 
-def duck_views(sf_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return scale_dir("sf0.01")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from barsmith.plans import jobs, jobs_sql
-from conftest import duck_views, scale_dir
+from landed import duck_views, scale_dir
 
 
 def test_distinct_symbol_estimates(spark):

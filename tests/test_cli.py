@@ -7,7 +7,7 @@ from barsmith.__main__ import main
 from barsmith.plans import jobs
 from barsmith.sources import storage
 from barsmith.sources.tables import read_parquet_table
-from conftest import scale_dir
+from landed import scale_dir
 
 
 def test_job_command_writes_the_job_result(spark):

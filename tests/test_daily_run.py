@@ -8,7 +8,7 @@ from barsmith.plans import pipelines as pl
 from barsmith.plans.jobs import raw_feeds
 from barsmith.sources import storage
 from barsmith.sources.tables import read_feed, read_parquet_table
-from conftest import scale_dir
+from landed import scale_dir
 
 
 def test_rerun_skips_every_stage_and_returns_the_same_rows(spark):

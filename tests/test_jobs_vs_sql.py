@@ -7,7 +7,7 @@ import pytest
 from barsmith.plans import jobs
 from barsmith.plans.jobs_sql import QUERY_SQL
 from compare import assert_same_rows
-from conftest import duck_views, scale_dir
+from landed import duck_views, scale_dir
 
 NAMES = sorted(QUERY_SQL)
 

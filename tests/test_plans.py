@@ -13,7 +13,7 @@ from barsmith.operators.master import build_security_master
 from barsmith.plans import jobs
 from barsmith.plans import pipelines as pl
 from barsmith.sources.tables import read_feed
-from conftest import scale_dir
+from landed import scale_dir
 
 
 def plan_of(df) -> str:
