@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import (chat, decontamination, html_text, line_dedup, near_duplicates, packing, passages,
-                          quality, token_files, toxicity)
+from barsmith.llm import (chat, collocations, decontamination, html_text, line_dedup, near_duplicates, packing,
+                          passages, quality, token_files, toxicity)
 from barsmith.llm.tables import read_table
 from barsmith.llm.tokens import default_tokenizer
 
@@ -75,3 +75,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered once for each speaker."""
     return chat.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than chance."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
