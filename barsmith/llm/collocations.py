@@ -1,15 +1,16 @@
 """Finds phrases whose words stand together far more often than chance, per language.
 
 Most word sequences occur a few times only, so counting them all exactly would
-shuffle many times the text. A first pass counts words and word pairs in
-Misra-Gries summaries: the pairs are dealt to hash partitions, every batch of
-texts gives one summary per partition, and merging keeps no more counters than
-the partition's mass divided by the least frequency. What a summary then loses of
-a count stays below that frequency, so every frequent pair survives. The survivors
-set bits in a map of fixed size. A second pass counts the phrases made of
-surviving pairs exactly, as text; any others let in by chance drop out by their
-counts. The map's size bounds what is sent to the tasks however large the
-corpus; a map that fills up costs a larger second shuffle, never a phrase.
+shuffle many times the text. First they are counted in Misra-Gries summaries: they
+are dealt to hash partitions, every batch of texts gives one summary per
+partition, and merging keeps no more counters than the partition's mass divided
+by the least frequency. What a summary then loses of a count stays below that
+frequency, so every frequent sequence survives. Words and pairs come first, then
+the longer sequences made of surviving pairs. The survivors set bits in a map of
+fixed size. A last pass counts their occurrences exactly, as text; any others let
+in by chance drop out by their counts. The map's size bounds what is sent to the
+tasks however large the corpus; a map that fills up costs a larger last shuffle,
+never a phrase.
 
 A phrase is scored at its weakest cut: how much more often it occurs than its two
 parts would by chance.
@@ -59,14 +60,21 @@ def words_and_breaks(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TABLE).replace(_BREAK, b" \xff ").split()
 
 
-def _hashes(words: list[bytes], known: WordHashes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which places hold words, and the numbers of the words and of the pairs (0 where a break stands)."""
+def sequences(words: list[bytes], known: WordHashes, lang: str, longest: int) -> list[np.ndarray]:
+    """For each length the numbers of the sequences that start at every word, 0 where a break interrupts one."""
     raw = np.array([known[w] for w in words], dtype=np.uint64)
-    real = raw != _BREAK_HASH
-    own = following(np.full(len(raw), xxhash.xxh3_64_intdigest(lang), dtype=np.uint64), raw)
-    pairs = numbers(following(own[:-1], raw[1:]))
-    pairs[~(real[:-1] & real[1:])] = 0
-    return real, np.where(real, numbers(own), np.uint64(0)), pairs
+    whole = real = raw != _BREAK_HASH
+    so_far = following(np.full(len(raw), xxhash.xxh3_64_intdigest(lang), dtype=np.uint64), raw)
+    out = [np.where(whole, numbers(so_far), np.uint64(0))]
+    for n in range(2, longest + 1):
+        so_far, whole = following(so_far[:-1], raw[n - 1:]), whole[:-1] & real[n - 1:]
+        out.append(np.where(whole, numbers(so_far), np.uint64(0)))
+    return out
+
+
+def is_set(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    at = (ids & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    return (ids > 0) & (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def merge_summaries(a: tuple, b: tuple, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -80,12 +88,26 @@ def merge_summaries(a: tuple, b: tuple, capacity: int) -> tuple[np.ndarray, np.n
     return ids, counts, lack
 
 
-def _summaries(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of words and pairs: part, mass, ids and counts for every batch of texts and hash partition."""
+def _summaries(docs: DataFrame, parts: int, pairs: Broadcast | None, longest: int) -> DataFrame:
+    """part, mass, ids and counts for every batch of texts and hash partition.
+
+    Counts words and pairs or, given the surviving ``pairs``, the longer sequences made of them.
+    """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size = WordHashes(), [], 0
 
+        def counted(words: list[bytes], lang: str) -> list[np.ndarray]:
+            if pairs is None:
+                return sequences(words, known, lang, 2)
+            every = sequences(words, known, lang, longest)
+            run = linked = is_set(pairs.value, every[1])
+            out = []
+            for n in range(3, longest + 1):
+                run = run[:-1] & linked[n - 2:]
+                out.append(every[n - 1][run])
+            return out
+
         def rows() -> pa.RecordBatch:
             ids, counts = np.unique(np.concatenate(held), return_counts=True)
             ids, counts = ids[ids > 0], counts[ids > 0]
@@ -101,7 +123,7 @@ def _summaries(docs: DataFrame, parts: int) -> DataFrame:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 words = words_and_breaks(text.as_py())
                 if words:
-                    held += _hashes(words, known, lang)[1:]
+                    held += counted(words, lang)
                     size += len(words)
                 if size >= SUMMARY_WORDS:
                     yield rows()
@@ -112,9 +134,9 @@ def _summaries(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(summarise, "part int, mass long, ids binary, counts binary")
 
 
-def frequent_numbers(docs: DataFrame, least: int) -> DataFrame:
-    """Numbers of every word and pair that occurs ``least`` times or more in ``docs`` (lang, text), and of few others."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def frequent_numbers(docs: DataFrame, least: int, parts: int, pairs: Broadcast | None = None,
+                     longest: int = 2) -> DataFrame:
+    """Numbers of all sequences that occur ``least`` times or more in ``docs`` (lang, text), and of few others."""
 
     def survivors(rows: pa.Table) -> pa.Table:
         capacity = sum(rows["mass"].to_pylist()) // least + 1
@@ -124,7 +146,8 @@ def frequent_numbers(docs: DataFrame, least: int) -> DataFrame:
         ids, counts, lack = merged
         return pa.table({"id": ids[counts + lack >= least].astype(np.int64)})
 
-    return _summaries(docs, size // PART_BYTES + 1).groupBy("part").applyInArrow(survivors, "id long")
+    return (_summaries(docs, parts, pairs, longest).repartition(parts, "part").groupBy("part")
+            .applyInArrow(survivors, "id long"))
 
 
 def _survivor_map(ids: DataFrame) -> np.ndarray:
@@ -138,25 +161,11 @@ def _survivor_map(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _phrases(words: list[bytes], real: np.ndarray, known: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[bytes]:
-    """The words that are ``known``, and all runs of words that are ``linked`` pair by pair."""
-    yield from compress(words, (known & real).tolist())
-    run = linked
-    for n in range(2, longest + 1):
-        for i in np.flatnonzero(run).tolist():
-            yield b" ".join(words[i:i + n])
-        run = run[:-1] & linked[n - 1:]
-
-
 def phrase_counts(docs: DataFrame, survivors: Broadcast, least: int, longest: int) -> DataFrame:
     """lang, phrase and its occurrences ``f`` where they reach ``least``; an empty phrase counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, bits = WordHashes(), {}, survivors.value
-
-        def is_set(ids: np.ndarray) -> np.ndarray:
-            at = (ids & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
-            return (ids > 0) & (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        known, held = WordHashes(), {}
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -169,10 +178,12 @@ def phrase_counts(docs: DataFrame, survivors: Broadcast, least: int, longest: in
                 words = words_and_breaks(text.as_py())
                 if not words:
                     continue
-                real, single, pairs = _hashes(words, known, lang)
                 own = held.setdefault(lang, Counter())
-                own[b""] += int(real.sum())
-                own.update(_phrases(words, real, is_set(single), is_set(pairs), longest))
+                every = sequences(words, known, lang, longest)
+                own[b""] += int(np.count_nonzero(every[0]))
+                own.update(compress(words, is_set(survivors.value, every[0]).tolist()))
+                for n, ids in enumerate(every[1:], 2):
+                    own.update(b" ".join(words[i:i + n]) for i in np.flatnonzero(is_set(survivors.value, ids)).tolist())
                 if sum(map(len, held.values())) > HELD_PHRASES:
                     yield rows()
                     held = {}
@@ -211,8 +222,13 @@ def scored(counts: DataFrame) -> DataFrame:
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of every language in ``docs`` (lang, text), by score, frequency and then the phrase itself."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(_survivor_map(frequent_numbers(docs, least)))
-    counts = stored(phrase_counts(docs, shared, least, longest), "phrases")
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    share = docs.sparkSession.sparkContext.broadcast
+    short = share(_survivor_map(frequent_numbers(docs, least, parts)))
+    every = short
+    if longest > 2:
+        every = share(short.value | _survivor_map(frequent_numbers(docs, least, parts, short, longest)))
+    counts = stored(phrase_counts(docs, every, least, longest), "phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored(counts).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
