@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import (chat, collocations, decontamination, html_text, line_dedup, near_duplicates, packing,
-                          passages, quality, token_files, toxicity)
+from barsmith.llm import (chat, collocations, decontamination, html_text, language_model, line_dedup,
+                          near_duplicates, packing, passages, quality, token_files, toxicity)
 from barsmith.llm.tables import read_table
 from barsmith.llm.tokens import default_tokenizer
 
@@ -77,6 +77,15 @@ def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
 
 
+def likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model of four fifths of the documents finds each; the others are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 1, F.lit(True))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("trained"))
+    scores = language_model.language_model_scores(docs)
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of every language whose words stand together far more often than chance."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))

@@ -38,8 +38,8 @@ LEAST_CHARS = 5
 LEAST_COUNT = 3
 #: A form occurs at least so many times as often as its variant.
 LEAD = 2
-HELD_WORDS = 500_000
-SHARD = 200_000
+HELD_WORDS = 250_000
+SHARD = 100_000
 BLOCK = 100_000
 
 #: a-z and U+00C0 to U+00FF in lower-cased UTF-8.
