@@ -45,9 +45,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def dedupe_keep_last(df: DataFrame, key: str | Sequence[str], position: str) -> DataFrame:
-    """Keeps each key's last row by an explicit position column."""
-    return latest_per_key(df, key, [F.desc(position)])
+def dedupe_keep_last(df: DataFrame, key: str | Sequence[str], position: str | Sequence[str]) -> DataFrame:
+    """Keeps each key's last row by explicit position columns, the first of them weighing most; NULL comes first."""
+    position = [position] if isinstance(position, str) else position
+    return latest_per_key(df, key, [F.desc_nulls_last(c) for c in position])
 
 
 def _rest_ascending(df: DataFrame, skip: Iterable[str]) -> list[Column]:
@@ -85,6 +86,33 @@ def latest_name_change(names: DataFrame) -> DataFrame:
     return latest_per_key(kept, "ts_code", order)
 
 
+# Where each column of the company directory comes from.
+DIRECTORY_COLUMNS = {
+    "name_changes": ["name", "ann_date", "change_reason"],
+    "company": ["chairman", "manager", "city", "business_scope", "employees", "introduction", "main_business"],
+    "new_listings": ["ipo_date", "price"],
+}
+DIRECTORY_EXCLUDED = {"company": COMPANY_EXCLUDED, "new_listings": IPO_EXCLUDED, "name_changes": NAME_CHANGE_EXCLUDED}
+
+
+def company_directory(collected: DataFrame) -> DataFrame:
+    """One current profile per symbol from the rows of all paged fetches.
+
+    Each feed gives its last delivered row, by batch and position; of name changes
+    the latest announced, and the last delivered only among equals. A feed's values
+    come from that row unchanged. One window serves all feeds, since only name
+    changes carry an announcement date.
+    """
+    excluded = F.lit(False)
+    for feed, prefixes in DIRECTORY_EXCLUDED.items():
+        excluded = excluded | ((F.col("feed") == feed) & starts_with_any("ts_code", prefixes))
+    kept = collected.filter(F.col("ts_code").isNotNull() & ~excluded)
+    last = dedupe_keep_last(kept, ["ts_code", "feed"], ["ann_date", "batch", "position"])
+    by_feed = last.groupBy("ts_code").agg(*[F.max(F.when(F.col("feed") == feed, F.struct(*columns))).alias(feed)
+                                            for feed, columns in DIRECTORY_COLUMNS.items()])
+    return by_feed.select("ts_code", *[f"{feed}.{c}" for feed, columns in DIRECTORY_COLUMNS.items() for c in columns])
+
+
 def latest_quotes(resolved: DataFrame) -> DataFrame:
     """Resolved quotes on the latest trading day, codes 8 and 9 excluded.
 
@@ -156,3 +184,19 @@ def _latest_quotes_sql() -> str:
 
 
 LATEST_QUOTES_SQL = _latest_quotes_sql()
+
+
+def _company_directory_sql() -> str:
+    from barsmith.sources.paged import COLLECTED_ROWS_CTE
+    ctes = [COLLECTED_ROWS_CTE]
+    for feed, columns in DIRECTORY_COLUMNS.items():
+        order = "ann_date DESC NULLS LAST, " if feed == "name_changes" else ""
+        ctes.append(f"""last_{feed} AS (
+  SELECT ts_code, {', '.join(columns)} FROM collected
+  WHERE feed = '{feed}' AND NOT regexp_matches(ts_code, '^[{''.join(DIRECTORY_EXCLUDED[feed])}]')
+  QUALIFY row_number() OVER (PARTITION BY ts_code ORDER BY {order}batch DESC, position DESC) = 1)""")
+    return (f"WITH {', '.join(ctes)} SELECT * FROM last_name_changes FULL JOIN last_company USING (ts_code) "
+            "FULL JOIN last_new_listings USING (ts_code)")
+
+
+COMPANY_DIRECTORY_SQL = _company_directory_sql()

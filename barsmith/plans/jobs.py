@@ -23,6 +23,7 @@ from barsmith.plans import pipelines as pl
 from barsmith.sources import storage
 from barsmith.sources.bar_table import BarTable, analyze_table
 from barsmith.sources.csv import scan_csv, write_csv
+from barsmith.sources.paged import collect_pages
 from barsmith.sources.tables import Feeds, read_parquet_table
 
 # Run parameters of the daily job; each job below takes them as defaults.
@@ -143,6 +144,16 @@ def ipo_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.ipo_feed(_feeds(spark, tables_dir).new_listings)
 
 
+def collect_paged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of the feeds that are fetched page by page, put together from their landed pages."""
+    return collect_pages(_feeds(spark, tables_dir).feed_pages)
+
+
+def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per company from the paged fetches."""
+    return fd.company_directory(collect_paged_feed(spark, tables_dir))
+
+
 def listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.listing_feed(_feeds(spark, tables_dir).stock_listing)
 
@@ -346,6 +357,12 @@ def refresh_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, path, schemas.BARS)
 
 
+def fold_recent_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars of all extracts, from stored periods of the earlier ones and the days that the later ones change."""
+    return pl.fold_recent_extracts(spark, _feeds(spark, tables_dir).quote_history, storage.new_run_dir(spark, "periods"),
+                                   REFRESH_CUTOFF)
+
+
 def stale_bar_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.stale_bar_symbols(_feeds(spark, tables_dir).stored_bars, _master(spark, tables_dir))
 

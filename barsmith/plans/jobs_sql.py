@@ -16,6 +16,7 @@ from barsmith.operators import quotes as qt
 from barsmith.operators import research as rs
 from barsmith.operators import upsert as up
 from barsmith.plans import pipelines as pl
+from barsmith.sources import paged
 
 _RESOLVED = f"WITH {qt.RESOLVED_QUOTES_CTE}"
 _MASTER = f"WITH {ms._master_ctes()}, master AS ({ms._MASTER_SELECT})"
@@ -33,6 +34,8 @@ COMPANY_FEED_SQL = fd.COMPANY_FEED_SQL
 LATEST_NAME_CHANGE_SQL = fd.LATEST_NAME_CHANGE_SQL
 IPO_FEED_SQL = fd.IPO_FEED_SQL
 LISTING_FEED_SQL = fd.LISTING_FEED_SQL
+COLLECT_PAGED_FEED_SQL = paged.COLLECT_PAGED_FEED_SQL
+COMPANY_DIRECTORY_SQL = fd.COMPANY_DIRECTORY_SQL
 LATEST_FUNDAMENTALS_SQL = fd.LATEST_FUNDAMENTALS_SQL
 
 BUILD_SECURITY_MASTER_SQL = ms.BUILD_SECURITY_MASTER_SQL
@@ -46,6 +49,7 @@ RISK_FLAGGED_SYMBOLS_SQL = ms.RISK_FLAGGED_SYMBOLS_SQL
 INDUSTRY_CAP_SUMMARY_SQL = ms.INDUSTRY_CAP_SUMMARY_SQL
 
 BUILD_BARS_SQL = br.BUILD_BARS_SQL
+FOLD_RECENT_EXTRACTS_SQL = br.BUILD_BARS_SQL
 EXPORT_BARS_CSV_SQL = br.BUILD_BARS_SQL
 WEEKLY_BARS_SQL = br.WEEKLY_BARS_SQL
 MONTHLY_BARS_SQL = br.MONTHLY_BARS_SQL

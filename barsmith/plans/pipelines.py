@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions import extract_date_text
+from barsmith.operators import periods
 from barsmith.operators.bars import build_bars
 from barsmith.operators.feeds import QUOTE_EXCLUDED, exclude_prefixes
 from barsmith.operators.master import RawFeeds, build_security_master, cut_feeds_as_of
@@ -97,6 +98,26 @@ def refresh_bars(stored: DataFrame, raw_quotes: DataFrame, cutoff: str) -> DataF
     return merge_for_symbols(stored, rebuild_symbols(raw_quotes, touched), touched)
 
 
+def fold_recent_extracts(spark: SparkSession, raw_quotes: DataFrame, work_root: str, cutoff: str) -> DataFrame:
+    """The bar table of all quotes, kept current through mergeable periods.
+
+    The first run under ``work_root`` stores what the extracts up to ``cutoff``
+    (``yyyyMMdd``) gave: resolved quotes by year, and partial periods. Every run folds
+    the later extracts into these and reads only the years that they touch again.
+    """
+    root = work_root.rstrip("/")
+    late = extract_date_text("file_name") > cutoff
+    known_path, _ = storage.write_snapshot(periods.with_year(resolve_quote_deliveries(raw_quotes.filter(~late))),
+                                           f"{root}/known", cutoff, partition_by="year")
+    known = spark.read.parquet(known_path)
+    partials_path, _ = storage.write_snapshot(periods.partial_periods(known), f"{root}/periods", cutoff)
+    changes_path = f"{storage.new_run_dir(spark, 'changes')}"
+    periods.changed_days(known, resolve_quote_deliveries(raw_quotes.filter(late))).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    return periods.bars_from_periods(periods.apply_changes(known, changes), periods.refresh_periods(
+        spark.read.parquet(partials_path), known, changes))
+
+
 def build_market_tables(raw: RawFeeds, start: str, as_of: str,
                         existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The whole run as one lazy composition: (security master, bar table after the merge).

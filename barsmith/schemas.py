@@ -94,6 +94,13 @@ SECURITY_MASTER = _fields(
 EXTRACT_LANDINGS = T.StructType([T.StructField("file_name", T.StringType()),
                                  T.StructField("landed_at", T.TimestampNTZType())])
 
+# Landed pages of the feeds that are fetched page by page. An item has the fields of all three, NULL where not its own.
+PAGED_FEEDS = {"company": COMPANY_PROFILE, "name_changes": NAME_HISTORY, "new_listings": NEW_LISTINGS}
+PAGED_ITEM = T.StructType(list({f.name: f for schema in PAGED_FEEDS.values() for f in schema.fields}.values()))
+FEED_PAGES = T.StructType([
+    *_fields("page_file STRING, feed STRING, batch STRING, page_limit BIGINT, page_offset BIGINT").fields,
+    T.StructField("items", T.ArrayType(PAGED_ITEM))])
+
 # Landed quote rows set aside with the names of the rules they break.
 QUARANTINE = T.StructType(list(QUOTE_HISTORY.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
@@ -114,4 +121,5 @@ FEEDS = {
     "basic_history": BASIC_HISTORY,
     "stored_bars": BARS,
     "extract_landings": EXTRACT_LANDINGS,
+    "feed_pages": FEED_PAGES,
 }
