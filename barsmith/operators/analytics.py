@@ -235,6 +235,23 @@ def universe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select("ts_code", change.alias("change"), name.alias("name")).filter(F.col("change").isNotNull())
 
 
+def universe_spells(snapshots: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Each symbol's runs of consecutive snapshots in the universe.
+
+    ``snapshots`` are masters with their ``snapshot_date``; ``dates`` (``yyyyMMdd``) are
+    all dates that have one, so that a missing date between two ends a spell.
+    """
+    number = F.array_position(F.array(*map(F.lit, sorted(dates))), F.date_format("snapshot_date", "yyyyMMdd"))
+    own = Window.partitionBy("ts_code").orderBy("snapshot_date")
+    last = lambda c: F.max_by(c, "snapshot_date").alias(c)
+    return (snapshots.select("ts_code", "snapshot_date", "name", "industry", "TMC", (number - F.row_number().over(own)).alias("run"))
+            .groupBy("ts_code", "run")
+            .agg(F.min("snapshot_date").alias("entered"), F.max("snapshot_date").alias("last_seen"),
+                 F.count(F.lit(1)).alias("snapshots"), last("name"), last("industry"),
+                 F.min_by("TMC", "snapshot_date").alias("first_TMC"), F.max_by("TMC", "snapshot_date").alias("last_TMC"))
+            .drop("run"))
+
+
 def table_summary(df: DataFrame, key: str = "ts_code") -> DataFrame:
     """Row count and distinct-key count of a table, as one row."""
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("symbols"))
@@ -412,3 +429,12 @@ FROM (SELECT m.ts_code, EXISTS (SELECT 1 FROM resolved r WHERE r.ts_code = m.ts_
                                 AND r.trade_date BETWEEN DATE '2010-01-01' AND DATE '2026-12-31') AS found
       FROM master m)
 """
+
+# Over a relation ``snapshots`` of masters, with ``number`` counting the snapshot dates.
+UNIVERSE_SPELLS_BODY = """
+SELECT ts_code, min(snapshot_date) AS entered, max(snapshot_date) AS last_seen, count(*) AS snapshots,
+       arg_max_null(name, snapshot_date) AS name, arg_max_null(industry, snapshot_date) AS industry,
+       arg_min_null(TMC, snapshot_date) AS first_TMC, arg_max_null(TMC, snapshot_date) AS last_TMC
+FROM (SELECT *, number - row_number() OVER (PARTITION BY ts_code ORDER BY snapshot_date) AS run FROM snapshots)
+GROUP BY ts_code, run
+"""

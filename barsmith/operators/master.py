@@ -327,13 +327,17 @@ BUILD_SECURITY_MASTER_SQL = master_sql()
 
 # The point-in-time cut of the master-as-of query, as DuckDB views of the raw tables.
 MASTER_AS_OF_DATE = "20221230"
-MASTER_AS_OF_SQL = (
-    f"WITH basic_cut AS (SELECT * FROM basic_history WHERE trade_date <= '{MASTER_AS_OF_DATE}'), "
-    f"names_cut AS (SELECT * FROM name_history WHERE ann_date IS NULL OR ann_date <= '{MASTER_AS_OF_DATE}'), "
-    f"quotes_cut AS (SELECT * FROM quote_history "
-    f"WHERE regexp_extract(file_name, '(\\d{{8}})\\.csv$', 1) <= '{MASTER_AS_OF_DATE}'), "
-    + _master_ctes("basic_cut", "names_cut", "quotes_cut") + _MASTER_SELECT
-)
+
+
+def master_as_of_sql(as_of: str) -> str:
+    return (f"WITH basic_cut AS (SELECT * FROM basic_history WHERE trade_date <= '{as_of}'), "
+            f"names_cut AS (SELECT * FROM name_history WHERE ann_date IS NULL OR ann_date <= '{as_of}'), "
+            f"quotes_cut AS (SELECT * FROM quote_history "
+            f"WHERE regexp_extract(file_name, '(\\d{{8}})\\.csv$', 1) <= '{as_of}'), "
+            + _master_ctes("basic_cut", "names_cut", "quotes_cut") + _MASTER_SELECT)
+
+
+MASTER_AS_OF_SQL = master_as_of_sql(MASTER_AS_OF_DATE)
 
 UNIVERSE_SCREEN_SQL = f"""
 WITH {_master_ctes()}

@@ -22,7 +22,9 @@ from barsmith.operators import upsert as up
 from barsmith.plans import pipelines as pl
 from barsmith.sources import storage
 from barsmith.sources.bar_table import BarTable, analyze_table
+from barsmith.sources.bucketed import BucketedBarTable
 from barsmith.sources.csv import scan_csv, write_csv
+from barsmith.sources.layout import write_clustered
 from barsmith.sources.paged import collect_pages
 from barsmith.sources.tables import Feeds, read_parquet_table
 
@@ -33,6 +35,7 @@ HISTORY_END = AS_OF
 REFRESH_CUTOFF = "20240101"
 AS_OF_EXTRACT = "20201231"
 MASTER_AS_OF = "20221230"
+YEAR_ENDS = [f"{year}1231" for year in range(2016, 2027)]
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> Feeds:
@@ -177,6 +180,11 @@ def master_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.master_as_of(raw_feeds(spark, tables_dir), MASTER_AS_OF)
 
 
+def universe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the master of every year end and returns each symbol's spells in the universe."""
+    return pl.universe_history(spark, raw_feeds(spark, tables_dir), storage.new_run_dir(spark, "year_end_masters"), YEAR_ENDS)
+
+
 def market_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return ms.market_caps(f.basic_history, f.quote_history)
@@ -333,6 +341,22 @@ def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, path, schemas.BARS)
 
 
+def upsert_bucketed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the bar table in buckets of symbols and merges freshly built bars into them."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = BucketedBarTable(spark, storage.new_run_dir(spark, "bucketed_bars"), buckets=buckets)
+    table.merge(_bars(spark, tables_dir), base=_feeds(spark, tables_dir).stored_bars)
+    return table.read()
+
+
+def cluster_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the bars in files that span few symbols and few dates each, and returns what they hold."""
+    path = storage.new_run_dir(spark, "clustered_bars")
+    write_clustered(_feeds(spark, tables_dir).stored_bars, path, ["ts_code", "trade_date"],
+                    int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return read_parquet_table(spark, path, schemas.BARS)
+
+
 def bar_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return up.upsert_changes(_feeds(spark, tables_dir).stored_bars, _bars(spark, tables_dir))
 

@@ -41,6 +41,9 @@ LATEST_FUNDAMENTALS_SQL = fd.LATEST_FUNDAMENTALS_SQL
 BUILD_SECURITY_MASTER_SQL = ms.BUILD_SECURITY_MASTER_SQL
 EXPORT_MASTER_CSV_SQL = ms.BUILD_SECURITY_MASTER_SQL
 MASTER_AS_OF_SQL = ms.MASTER_AS_OF_SQL
+UNIVERSE_HISTORY_SQL = "WITH snapshots AS ({}) {}".format(" UNION ALL ".join(
+    f"SELECT *, DATE '{year}-12-31' AS snapshot_date, {year} AS number FROM ({ms.master_as_of_sql(f'{year}1231')})"
+    for year in range(2016, 2027)), an.UNIVERSE_SPELLS_BODY)
 MARKET_CAPS_SQL = ms.MARKET_CAPS_SQL
 UNIVERSE_SCREEN_SQL = ms.UNIVERSE_SCREEN_SQL
 FEED_COVERAGE_SQL = ms.FEED_COVERAGE_SQL
@@ -69,6 +72,8 @@ INDUSTRY_PERIOD_RETURNS_SQL = f"WITH {pl.UNIVERSE_CTES} {an.INDUSTRY_PERIOD_RETU
 DAILY_MARKET_RUN_SQL = pl.DAILY_MARKET_RUN_SQL
 
 UPSERT_BARS_SQL = pl.UPSERT_BARS_SQL
+UPSERT_BUCKETED_BARS_SQL = pl.UPSERT_BARS_SQL
+CLUSTER_BARS_SQL = "SELECT * FROM stored_bars"
 BAR_UPSERT_CHANGES_SQL = f"WITH {pl.BARS_CTES} {up.UPSERT_CHANGES_BODY}"
 REFRESH_BARS_SQL = pl.REFRESH_BARS_SQL
 BAR_MERGE_SUMMARY_SQL = (f"WITH {pl.BARS_CTES}, changes AS ({up.UPSERT_CHANGES_BODY}) "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions import extract_date_text
 from barsmith.operators import periods
+from barsmith.operators.analytics import universe_spells
 from barsmith.operators.bars import build_bars
 from barsmith.operators.feeds import QUOTE_EXCLUDED, exclude_prefixes
-from barsmith.operators.master import RawFeeds, build_security_master, cut_feeds_as_of
+from barsmith.operators.master import RawFeeds, build_security_master, cut_feeds_as_of, master_as_of
 from barsmith.operators.quotes import deliveries_of, resolve_quote_deliveries
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
@@ -200,6 +202,19 @@ def replay_daily_runs(spark: SparkSession, raw: RawFeeds, stored: DataFrame, wor
     return path
 
 
+def universe_history(spark: SparkSession, raw: RawFeeds, root: str, dates: Sequence[str]) -> DataFrame:
+    """Every symbol's spells in the universe, from one master snapshot for each of ``dates`` (``yyyyMMdd``).
+
+    A date whose snapshot under ``root`` is finished is skipped, so the next year costs
+    one master and a stopped run goes on where it was.
+    """
+    for day in dates:
+        if not storage.is_committed(spark, storage.snapshot_path(root, day)):
+            storage.write_snapshot(master_as_of(raw, day), root, day)
+    snapshots = storage.scan_snapshots(spark, root, since=min(dates), until=max(dates))
+    return universe_spells(snapshots.filter(F.date_format("snapshot_date", "yyyyMMdd").isin(list(dates))), dates)
+
+
 def archive_daily_quotes(spark: SparkSession, resolved: DataFrame, root: str) -> list[str]:
     """Keeps one snapshot folder per trading day under ``root``; returns the days it wrote.
 

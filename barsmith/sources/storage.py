@@ -139,21 +139,28 @@ def scan_latest_snapshot(spark: SparkSession, root: str, schema, fmt: str = "par
     return reader.load(latest_snapshot_path(spark, root))
 
 
-def scan_snapshots(spark: SparkSession, root: str, schema, fmt: str = "parquet", glob: str | None = None,
-                   **options) -> DataFrame:
-    """Reads every snapshot under ``root`` with its ``snapshot_date`` (a DATE) and source file name.
-
-    ``glob`` keeps only files whose names match it. Partition discovery turns
-    the ``snapshot_date=yyyyMMdd`` folders into a column, so a filter on it
-    prunes whole snapshots before any file is opened.
+def scan_snapshots(spark: SparkSession, root: str, schema=None, fmt: str = "parquet", glob: str | None = None,
+                   since: str | None = None, until: str | None = None, **options) -> DataFrame:
+    """Reads every finished snapshot under ``root`` with its ``snapshot_date`` (a DATE) and source file name.
+
+    Snapshots that were never finished are left out, and so are those before ``since``
+    or after ``until`` (``yyyyMMdd``, inclusive); no file of theirs is opened. Without a
+    ``schema`` the columns of all snapshots are put together: one that later snapshots
+    added is NULL in earlier ones. ``glob`` keeps only files whose names match it.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    with_date = T.StructType(list(schema.fields) + [T.StructField("snapshot_date", T.StringType())])
-    reader = spark.read.schema(with_date).format(fmt).options(**options).option("basePath", root)
+    dates = [d for d in snapshot_dates(spark, root) if (since or d) <= d <= (until or d)]
+    if not dates:
+        raise FileNotFoundError(f"no finished snapshot under {root} between {since} and {until}")
+    reader = spark.read.format(fmt).options(**options).option("basePath", root)
+    if schema is None:
+        reader = reader.option("mergeSchema", True)
+    else:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("snapshot_date", T.StringType())]))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return (df.withColumn("snapshot_date", F.to_date("snapshot_date", "yyyyMMdd"))
+    df = reader.load([snapshot_path(root, d) for d in dates])
+    return (df.withColumn("snapshot_date", F.to_date(F.col("snapshot_date").cast("string"), "yyyyMMdd"))
             .withColumn("source_file", F.col("_metadata.file_name")))

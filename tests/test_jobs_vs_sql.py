@@ -30,7 +30,7 @@ def test_job_matches_sql(spark, name, scale):
 NEEDS_MASTER = {
     "build_security_master", "daily_market_run", "export_master_csv", "feed_conflicts", "fetch_universe_history",
     "history_coverage", "industry_cap_summary", "industry_period_returns", "market_breadth", "master_as_of", "replay_daily_runs",
-    "stale_bar_symbols", "top_movers", "universe_bars", "universe_changes", "universe_screen",
+    "stale_bar_symbols", "top_movers", "universe_bars", "universe_changes", "universe_history", "universe_screen",
 }
 
 
