@@ -215,6 +215,35 @@ def history_coverage(master: DataFrame, days: DataFrame, start: str, end: str) -
         "requested", "found", (F.col("requested") - F.col("found")).alias("failed"))
 
 
+def quoted_days(symbol_days: DataFrame) -> DataFrame:
+    """Each symbol's quoted days as bitmaps, with the first day: ts_code, bucket, days, first_day.
+
+    A bitmap takes 4 KB for 90 years, however often a day was delivered. Tables of
+    several runs are put together with ``merge_quoted_days``.
+    """
+    number = F.unix_date("trade_date").cast("long") + 1
+    return (symbol_days.groupBy("ts_code", F.bitmap_bucket_number(number).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("days"), F.min("trade_date").alias("first_day")))
+
+
+def merge_quoted_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The days of both tables; those in both count once."""
+    return (earlier.unionByName(later).groupBy("ts_code", "bucket")
+            .agg(F.bitmap_or_agg("days").alias("days"), F.min("first_day").alias("first_day")))
+
+
+def day_coverage(quoted: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per symbol the market days since its first quote, and how many of them it has and lacks.
+
+    ``calendar`` has one row per market day (trade_date), so it is small at any size.
+    """
+    found = quoted.groupBy("ts_code").agg(F.min("first_day").alias("first_day"), F.sum(F.bitmap_count("days")).alias("found"))
+    left = Window.orderBy(F.desc("trade_date"))
+    since = calendar.select(F.col("trade_date").alias("first_day"), F.row_number().over(left).cast("long").alias("expected"))
+    return found.join(F.broadcast(since), "first_day").select(
+        "ts_code", "first_day", "expected", "found", (F.col("expected") - F.col("found")).alias("missing"))
+
+
 def bar_merge_summary(changes: DataFrame) -> DataFrame:
     """Per cycle and merge action, how many keys a merge touches; the load report of a merge."""
     return changes.groupBy("cycle", "action").agg(F.count(F.lit(1)).alias("keys"))
@@ -438,3 +467,9 @@ SELECT ts_code, min(snapshot_date) AS entered, max(snapshot_date) AS last_seen,
 FROM (SELECT *, number - row_number() OVER (PARTITION BY ts_code ORDER BY snapshot_date) AS run FROM snapshots)
 GROUP BY ts_code, run
 """
+
+DAY_COVERAGE_BODY = """
+SELECT ts_code, first_day, expected, found, expected - found AS missing
+FROM (SELECT ts_code, min(trade_date) AS first_day, count(*) AS found FROM resolved GROUP BY ts_code) s,
+     LATERAL (SELECT count(DISTINCT trade_date) AS expected FROM resolved r WHERE r.trade_date >= s.first_day) m
+"""

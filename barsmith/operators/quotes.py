@@ -76,8 +76,12 @@ def deliveries_of(raw: DataFrame, symbols: DataFrame) -> DataFrame:
 
     One symbol can hold a large part of all deliveries. Joined by symbol alone,
     they would meet in one task and stay there for the resolution.
+
+    If the symbols are too many to broadcast, Spark can drop most other deliveries in
+    front of the shuffle with a Bloom filter. It makes one only of a side that is
+    filtered, hence the condition, which every code meets.
     """
-    shares = symbols.select("ts_code").distinct().select(
+    shares = symbols.filter(F.col("ts_code") >= "").select("ts_code").distinct().select(
         "ts_code", F.explode(F.sequence(F.lit(0), F.lit(SYMBOL_SHARES - 1))).alias("_share"))
     return (raw.withColumn("_share", F.pmod(F.hash("trade_date"), F.lit(SYMBOL_SHARES)))
             .join(shares, ["ts_code", "_share"], "left_semi").drop("_share"))

@@ -26,7 +26,7 @@ from barsmith.sources.bucketed import BucketedBarTable
 from barsmith.sources.csv import scan_csv, write_csv
 from barsmith.sources.layout import write_clustered
 from barsmith.sources.paged import collect_pages
-from barsmith.sources.tables import Feeds, read_parquet_table
+from barsmith.sources.tables import Feeds, greatest_value, read_parquet_table
 
 # Run parameters of the daily job; each job below takes them as defaults.
 AS_OF = "2026-12-31"
@@ -409,6 +409,18 @@ def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.trading_gaps(qt.parse_quote_extracts(raw).select("ts_code", "trade_date"))
 
 
+def day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many market days each symbol has and lacks since its first quote."""
+    days = qt.parse_quote_extracts(_feeds(spark, tables_dir).quote_history).select("ts_code", "trade_date")
+    return an.day_coverage(an.quoted_days(days), an.market_days(days).select("trade_date"))
+
+
+def latest_stored_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest day in the stored bars, from the file footers."""
+    latest = greatest_value(spark, f"{tables_dir.rstrip('/')}/stored_bars.parquet", "trade_date")
+    return spark.createDataFrame([(latest,)], "trade_date date")
+
+
 def ipo_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.ipo_first_day(_feeds(spark, tables_dir).new_listings, _resolved(spark, tables_dir))
 

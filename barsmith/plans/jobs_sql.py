@@ -85,6 +85,8 @@ BAR_TABLE_CHECK_SQL = an.BAR_TABLE_CHECK_SQL
 BAR_TABLE_STATISTICS_SQL = an.BAR_TABLE_STATISTICS_SQL
 
 TRADING_GAPS_SQL = f"{_RESOLVED} {an.TRADING_GAPS_BODY}"
+DAY_COVERAGE_SQL = f"{_RESOLVED} {an.DAY_COVERAGE_BODY}"
+LATEST_STORED_DAY_SQL = "SELECT max(trade_date) AS trade_date FROM stored_bars"
 IPO_FIRST_DAY_SQL = f"{_RESOLVED} {an.IPO_FIRST_DAY_BODY}"
 SYMBOL_ACTIVITY_SUMMARY_SQL = f"{_RESOLVED} {an.SYMBOL_ACTIVITY_SUMMARY_BODY}"
 APPROX_TOP_VOLUME_SYMBOLS_SQL = f"{_RESOLVED} {an.TOP_VOLUME_BODY}"

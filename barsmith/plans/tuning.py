@@ -28,6 +28,10 @@ def recommended_settings(quote_bytes: int, total_cores: int, target_partition_mb
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_mb * MB),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+        # Deliveries of symbols outside the universe are dropped before the shuffle, by a filter of at most 8 MB.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1GB",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1GB",
     }
 
 

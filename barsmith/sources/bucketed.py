@@ -8,9 +8,6 @@ with its buckets, and readers go through it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +15,12 @@ from barsmith import schemas
 from barsmith.operators.upsert import assert_keys_not_null
 from barsmith.sources import storage
 from barsmith.sources.bar_table import BarTable
+from barsmith.sources.session import session_setting
 
 BUCKET_KEY = "ts_code"
 ORDER = ["cycle", "ts_code", "trade_date"]
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 class BucketedBarTable(BarTable):
     """A bar table under ``root`` in ``buckets`` buckets of symbols. The number is fixed for all its versions."""
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.operators.upsert import upsert
 from barsmith.sources import storage
-from barsmith.sources.bucketed import BucketedBarTable, session_setting
+from barsmith.sources.bucketed import BucketedBarTable
 from barsmith.sources.layout import write_clustered
-from barsmith.sources.tables import read_feed
+from barsmith.sources.session import session_setting
+from barsmith.sources.tables import greatest_value, read_feed
 from landed import scale_dir
 
 
@@ -89,3 +90,13 @@ def test_snapshots_with_added_columns_are_read_together(spark):
         read(since="20220101")
     declared = storage.scan_snapshots(spark, root, schemas._fields("ts_code STRING, area STRING"))
     assert declared.count() == 2 and declared.columns[:2] == ["ts_code", "area"]
+
+
+def test_the_greatest_date_comes_from_the_footers(spark, stored):
+    path = f"{scale_dir('sf0.001')}/stored_bars.parquet"
+    assert greatest_value(spark, path, "trade_date") == stored.agg(F.max("trade_date")).first()[0]
+    empty = storage.new_run_dir(spark, "empty")
+    stored.limit(0).write.parquet(empty)
+    assert greatest_value(spark, empty, "trade_date") is None
+    with pytest.raises(ValueError, match="footers"):
+        greatest_value(spark, path, "ts_code")

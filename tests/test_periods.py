@@ -67,3 +67,21 @@ def test_a_correction_reads_only_its_years(spark):
     plan = refreshed._jdf.queryExecution().optimizedPlan().toString() + refreshed._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ (IN \(2015\)|= 2015)", plan), plan
     assert refreshed.count() == 44
+
+
+def test_quoted_days_merge_from_run_to_run(spark):
+    """Two overlapping runs of made-up days, some before 1970 and after 2060, count like one."""
+    from barsmith.operators.analytics import day_coverage, merge_quoted_days, quoted_days
+
+    chosen = random.Random(9)
+    days = [dt.date(1969, 1, 1) + dt.timedelta(i * 211) for i in range(170)]
+    rows = [(f"60000{chosen.randint(0, 4)}.SH", chosen.choice(days)) for _ in range(600)]
+    frame = lambda own: spark.createDataFrame(own, "ts_code string, trade_date date")
+    merged = merge_quoted_days(quoted_days(frame(rows[:400])), quoted_days(frame(rows[300:])))
+    expected = []
+    for code in {c for c, _ in rows}:
+        own = {d for c, d in rows if c == code}
+        market = {d for _, d in rows if d >= min(own)}
+        expected.append((code, min(own), len(market), len(own), len(market - own)))
+    calendar = frame(rows).select("trade_date").distinct()
+    assert sorted(tuple(r) for r in day_coverage(merged, calendar).collect()) == sorted(expected)

@@ -112,3 +112,19 @@ def test_no_quotes_are_dealt_out_by_symbol_alone(spark, sf001):
     dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("_share" in d for d in dealt) and any("trade_date" in d for d in dealt)
     assert sum(re.fullmatch(r"ts_code#\d+, \d+", d) is not None for d in dealt) <= 1      # the symbols' own distinct
+
+
+def test_deliveries_of_other_symbols_are_dropped_before_the_shuffle(spark, sf001):
+    """With symbols too many to broadcast, the scan of the quotes is filtered by a Bloom filter of them."""
+    from barsmith.operators.quotes import deliveries_of
+    from barsmith.plans.tuning import recommended_settings
+    from barsmith.sources.session import session_setting
+    from barsmith.sources.tables import read_feed
+
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    assert recommended_settings(1 << 40, 100)[f"{bloom}.enabled"] == "true"
+    quotes, listing = read_feed(spark, sf001, "quote_history"), read_feed(spark, sf001, "stock_listing")
+    with (session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), session_setting(spark, f"{bloom}.enabled", "true"),
+          session_setting(spark, f"{bloom}.applicationSideScanSizeThreshold", "1KB")):
+        plan = deliveries_of(quotes, listing)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("might_contain")      # plans are printed from the top, so it runs first
