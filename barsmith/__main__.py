@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name", choices=_job_names())
     one.add_argument("--tables", required=True)
     one.add_argument("--out", required=True)
+    one.add_argument("--work", help="shared folder where a job that keeps snapshots finds and leaves them")
     for p in (run, one):
         p.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
@@ -52,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"bar table: {result.bar_table}; stages written: {result.written}")
     else:
         from barsmith.plans import jobs
-        getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        kept = {"work": args.work} if args.work else {}
+        getattr(jobs, args.name)(spark, args.tables, **kept).write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -4,7 +4,8 @@ Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
 table per feed (``quote_history.parquet``, ``stock_listing.parquet``, ...).
 Jobs that write (snapshots, CSV exports, the bar table) write into a fresh
 folder under the shared work folder named by ``spark.checkpoint.dir`` and
-return what they wrote, read back.
+return what they wrote, read back. Those with dated snapshots also take the folder
+as ``work``: a second call finds there what is done, and does only the rest.
 """
 
 from __future__ import annotations
@@ -114,11 +115,11 @@ def repair_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired
 
 
-def archive_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_daily_quotes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Archives every trading day's quotes as its own snapshot and returns the archive read back."""
-    root = storage.new_run_dir(spark, "quote_archive")
+    root = work or storage.new_run_dir(spark, "quote_archive")
     pl.archive_daily_quotes(spark, _resolved(spark, tables_dir), root)
-    return read_parquet_table(spark, root, schemas.ARCHIVED_QUOTES)
+    return pl.read_quote_archive(spark, root)
 
 
 def extract_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,10 +166,10 @@ def latest_fundamentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.latest_fundamentals(_feeds(spark, tables_dir).basic_history)
 
 
-def build_security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_security_master(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Builds the master, writes it as the snapshot dated ``AS_OF`` (skipped if present), returns it."""
     master = _master(spark, tables_dir)
-    root = storage.new_run_dir(spark, "master")
+    root = work or storage.new_run_dir(spark, "master")
     path, _ = storage.write_snapshot(master, root, AS_OF.replace("-", ""))
     out = read_parquet_table(spark, path, schemas.SECURITY_MASTER)
     counts = an.table_summary(out).first()
@@ -180,9 +181,9 @@ def master_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.master_as_of(raw_feeds(spark, tables_dir), MASTER_AS_OF)
 
 
-def universe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def universe_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Saves the master of every year end and returns each symbol's spells in the universe."""
-    return pl.universe_history(spark, raw_feeds(spark, tables_dir), storage.new_run_dir(spark, "year_end_masters"), YEAR_ENDS)
+    return pl.universe_history(spark, raw_feeds(spark, tables_dir), work or storage.new_run_dir(spark, "year_end_masters"), YEAR_ENDS)
 
 
 def market_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,10 +261,10 @@ def export_bars_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Universe and the daily run
 
-def fetch_universe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_universe_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The universe's resolved history as the snapshot dated ``AS_OF``, with coverage counts printed."""
     master = _master(spark, tables_dir)
-    root = storage.new_run_dir(spark, "history")
+    root = work or storage.new_run_dir(spark, "history")
     history = pl.universe_history_from_extracts(master, _feeds(spark, tables_dir).quote_history, HISTORY_START,
                                                 HISTORY_END)
     path, _ = storage.write_snapshot(history, root, HISTORY_END.replace("-", ""))
@@ -298,18 +299,18 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.approx_return_quantiles(_universe_bars(spark, tables_dir))
 
 
-def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_market_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The whole run for ``AS_OF``; returns the bar table after the merge."""
     f = _feeds(spark, tables_dir)
     run = pl.daily_market_run(spark, raw_feeds(spark, tables_dir), f.stored_bars,
-                              storage.new_run_dir(spark, "daily_run"), AS_OF, HISTORY_START)
+                              work or storage.new_run_dir(spark, "daily_run"), AS_OF, HISTORY_START)
     return read_parquet_table(spark, run.bar_table, schemas.BARS)
 
 
-def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_daily_runs(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The daily run replayed for ``REPLAY_DATES``; returns the bar table after the last."""
     path = pl.replay_daily_runs(spark, raw_feeds(spark, tables_dir), _feeds(spark, tables_dir).stored_bars,
-                                storage.new_run_dir(spark, "replay"), pl.REPLAY_DATES, HISTORY_START)
+                                work or storage.new_run_dir(spark, "replay"), pl.REPLAY_DATES, HISTORY_START)
     return read_parquet_table(spark, path, schemas.BARS)
 
 
@@ -381,9 +382,9 @@ def refresh_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, path, schemas.BARS)
 
 
-def fold_recent_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fold_recent_extracts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The bars of all extracts, from stored periods of the earlier ones and the days that the later ones change."""
-    return pl.fold_recent_extracts(spark, _feeds(spark, tables_dir).quote_history, storage.new_run_dir(spark, "periods"),
+    return pl.fold_recent_extracts(spark, _feeds(spark, tables_dir).quote_history, work or storage.new_run_dir(spark, "periods"),
                                    REFRESH_CUTOFF)
 
 
@@ -433,9 +434,9 @@ def approx_top_volume_symbols(spark: SparkSession, tables_dir: str) -> DataFrame
     return an.top_volume_symbols(_resolved(spark, tables_dir))
 
 
-def export_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_master_csv(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Writes the master as the dated CSV snapshot (skipped if present) and returns it read back."""
-    root = storage.new_run_dir(spark, "master_csv")
+    root = work or storage.new_run_dir(spark, "master_csv")
     path, _ = storage.write_snapshot(_master(spark, tables_dir), root, AS_OF.replace("-", ""), fmt="csv",
                                      **_csv_options())
     return scan_csv(spark, path, schemas.SECURITY_MASTER, multiline=True)

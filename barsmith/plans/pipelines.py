@@ -215,13 +215,25 @@ def universe_history(spark: SparkSession, raw: RawFeeds, root: str, dates: Seque
     return universe_spells(snapshots.filter(F.date_format("snapshot_date", "yyyyMMdd").isin(list(dates))), dates)
 
 
+def read_quote_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Each archived day from the latest finished run that wrote it."""
+    days = {}
+    for version in storage.table_versions(spark, root):
+        path = storage.version_path(root, version)
+        days |= {name: f"{path}/{name}" for name in storage.list_children(spark, path) if name.startswith("snapshot=")}
+    if not days:
+        return spark.createDataFrame([], schemas.ARCHIVED_QUOTES)
+    archive = spark.read.schema(schemas.ARCHIVED_QUOTES).option("basePath", root).parquet(*days.values())
+    return archive.select(*[f.name for f in schemas.ARCHIVED_QUOTES.fields])
+
+
 def archive_daily_quotes(spark: SparkSession, resolved: DataFrame, root: str) -> list[str]:
-    """Keeps one snapshot folder per trading day under ``root``; returns the days it wrote.
+    """Keeps one snapshot per trading day under ``root``; returns the days it wrote.
 
     A day is written if it is new or if its rows differ from the archived ones,
-    judged by their number and the sum of their hashes. Spark moves a day's
-    folder into place only when all tasks are done, so readers see no half-written
-    day, and a stopped run writes the rest when repeated.
+    judged by their number and the sum of their hashes. Every run adds a version
+    with the days it writes and removes none, so until it is finished readers find
+    the days as they were, and a stopped run writes all of its days when repeated.
     """
     def digests(rows: DataFrame) -> DataFrame:
         row = F.xxhash64("ts_code", *[F.coalesce(F.col(m).cast("string"), F.lit("")) for m in schemas.MEASURES])
@@ -230,16 +242,13 @@ def archive_daily_quotes(spark: SparkSession, resolved: DataFrame, root: str) ->
 
     days = (exclude_prefixes(resolved, QUOTE_EXCLUDED).select(*DAILY_COLUMNS)
             .withColumn("snapshot", F.date_format("trade_date", "yyyyMMdd")))
-    changed = digests(days)
-    if storage.path_exists(spark, root):
-        changed = changed.join(digests(read_parquet_table(spark, root, schemas.ARCHIVED_QUOTES)),
-                               ["snapshot", "rows", "hashes"], "left_anti")
+    changed = digests(days).join(digests(read_quote_archive(spark, root)), ["snapshot", "rows", "hashes"], "left_anti")
     names = sorted(r["snapshot"] for r in changed.select("snapshot").collect())      # one per trading day at most
     if names:
         # A fixed number of tasks: thousands of small day files take their time in opening, not in bytes.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (days.filter(F.col("snapshot").isin(names)).repartition(tasks, "snapshot")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(root))
+         .write.mode("overwrite").partitionBy("snapshot").parquet(storage.next_version_path(spark, root)))
     return names
 
 

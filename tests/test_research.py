@@ -9,7 +9,7 @@ import pytest
 from barsmith import schemas
 from barsmith.operators.quotes import quote_versions, repair_quotes
 from barsmith.operators.research import adjusted_quotes, technical_indicators
-from barsmith.plans.pipelines import archive_daily_quotes
+from barsmith.plans.pipelines import archive_daily_quotes, read_quote_archive
 from barsmith.sources import storage
 from barsmith.sources.tables import read_parquet_table
 
@@ -79,5 +79,5 @@ def test_archive_replaces_only_corrected_days(spark):
     assert archive_daily_quotes(spark, quotes((0, 1.0), (1, None)), root) == ["20240101", "20240102"]
     assert archive_daily_quotes(spark, quotes((0, 1.0), (1, None)), root) == []
     assert archive_daily_quotes(spark, quotes((0, 1.0), (1, 2.0), (2, 3.0)), root) == ["20240102", "20240103"]
-    back = read_parquet_table(spark, root, schemas.ARCHIVED_QUOTES).orderBy("snapshot").collect()
+    back = read_quote_archive(spark, root).orderBy("snapshot").collect()
     assert [(r["snapshot"], r["close"]) for r in back] == [("20240101", 1.0), ("20240102", 2.0), ("20240103", 3.0)]
