@@ -20,16 +20,20 @@ from barsmith.llm.tokens import default_tokenizer
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """doc_id and text next to the whole row, so that no other column can clash with an operator's."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """doc_id, text and the other columns in one, ``row``, so that none of them can clash with an operator's."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unwrapped(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
 
 
 def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFrame:
     """The wrapped rows with their new text, without those that lost all of it."""
     def column(c: str) -> Column:
-        old = F.col("row").getField(c)
         if c == "text":
-            return F.col("text").alias(c)
+            return F.col("text")
+        old = F.col("row").getField(c)
         return (F.when(changed, F.char_length("text")).otherwise(old) if c == "n_chars" else old).alias(c)
 
     return docs.filter(~changed | F.col("text").rlike(r"\S")).select(*[column(c) for c in columns])
@@ -37,7 +41,7 @@ def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFram
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail the word rules or compress unlike prose."""
-    return _wrapped(docs).filter(quality.quality(F.col("text"))["kept"]).select("row.*")
+    return docs.filter(quality.quality(F.col("text"))["kept"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,8 +57,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     copy = F.row_number().over(Window.partitionBy("doc_id", "tie").orderBy(F.lit(0)))
     rows = _wrapped(docs).withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("tie", F.xxhash64("text"))
     first = rows.withColumn("copy", copy).filter("copy = 1")
-    return (first.join(kept.withColumn("chosen", F.lit(True)), ["doc_id", "tie"], "left")
-            .filter("chosen or doc_id is null").select("row.*"))
+    chosen = first.join(kept.withColumn("chosen", F.lit(True)), ["doc_id", "tie"], "left").filter("chosen or doc_id is null")
+    return _unwrapped(chosen, docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
