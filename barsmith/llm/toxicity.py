@@ -31,7 +31,7 @@ CLASSIFIERS = 3
 MAX_POSITIVES = 2000      # per classifier
 MAX_UNLABELLED = 4000     # per classifier
 MIN_EXAMPLES = 3          # confirmed examples that must hold a feature
-SIGNIFICANCE = 6.0
+SIGNIFICANCE = 5.0
 EPOCHS = 20
 STEPS = 24                # per epoch
 RATE = 0.005
@@ -170,24 +170,29 @@ def train_classifiers(docs: DataFrame, labels: DataFrame) -> list[tuple[dict[str
 
     ``docs`` and ``labels`` hold only what may be learned from. The confirmed
     examples are the texts labelled toxic; all texts count as unlabelled. Each
-    classifier sees about MAX_POSITIVES and MAX_UNLABELLED texts.
+    classifier sees all of them up to about MAX_POSITIVES and MAX_UNLABELLED, and a
+    sample of its own beyond.
     """
     labels = (labels.filter("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     known = labels.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     n_toxic, n_docs = int(known.toxic or 0), docs.count()
     prior = n_toxic / max(known.n, 1)
-    positives = labels.filter("toxic = 1").filter(
-        _chosen(F.col("doc_id"), "toxic", CLASSIFIERS * MAX_POSITIVES, n_toxic)).select("doc_id", F.lit(True).alias("toxic"))
+    models = range(CLASSIFIERS)
+    chosen = lambda salt, wanted, there: F.array_compact(F.array(*[
+        F.when(_chosen(F.col("doc_id"), f"{salt}{i}", wanted, there), F.lit(i)) for i in models]))
+    positives = (labels.filter("toxic = 1").select("doc_id", chosen("toxic", MAX_POSITIVES, n_toxic).alias("as_toxic"))
+                 .filter(F.size("as_toxic") > 0))
+    has = lambda c: F.coalesce(F.array_contains(c, F.col("model")), F.lit(False))
     sample = (docs.select("doc_id", "text")
               .join(F.broadcast(positives), "doc_id", "left")      # at most the sampled ids
-              .withColumn("unlabelled", _chosen(F.col("doc_id"), "any", CLASSIFIERS * MAX_UNLABELLED, n_docs))
-              .filter("toxic or unlabelled")
-              .withColumn("model", F.pmod(F.xxhash64(F.lit("model"), "doc_id"), F.lit(CLASSIFIERS))))
+              .withColumn("as_any", F.coalesce(chosen("any", MAX_UNLABELLED, n_docs), F.array().cast("array<int>")))
+              .withColumn("model", F.explode(F.array_union(F.coalesce("as_toxic", F.array().cast("array<int>")), "as_any")))
+              .select("doc_id", "text", "model", has("as_toxic").alias("toxic"), has("as_any").alias("unlabelled")))
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"])
-        weights, bias = fit_nnpu(list(rows.text[rows.toxic.notna()]), list(rows.text[rows.unlabelled]), prior, int(key[0]))
+        weights, bias = fit_nnpu(list(rows.text[rows.toxic]), list(rows.text[rows.unlabelled]), prior, int(key[0]))
         return pd.DataFrame({"features": [list(weights)], "weights": [list(weights.values())], "bias": [bias]})
 
     models = sample.groupBy("model").applyInPandas(fit, "features array<string>, weights array<double>, bias double")
