@@ -63,7 +63,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts the words that stand in a benchmark item, ten or more in a row."""
-    found = decontamination.find_passages(_wrapped(docs), read_table(spark, tables_dir, "benchmark"))
+    # Stored, since Spark would search the texts again for the filter and for each use of what is found.
+    found = stored(decontamination.find_passages(_wrapped(docs), read_table(spark, tables_dir, "benchmark")), "benchmark_passages")
     cut = found.withColumn("text", decontamination.cut_passages(F.col("text"), F.col("found")))
     return _with_text(cut, docs.columns, F.size("found.starts") > 0)
 
