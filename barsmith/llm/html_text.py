@@ -6,7 +6,10 @@ the host each hash occurs. What stands on a good share of them is template and i
 deleted; so are elements that never hold an article's text, by their tag, role or
 class. The article itself (an ``article`` or ``main`` element) is told from the
 template by its tag: copied articles recur too, and their text stays. Inside it
-only containers found in most articles of the host go.
+only containers found in most articles of the host go. Where far more text stands
+around the ``article`` elements than in them, they are teasers beside a story in
+plain elements, and the story is the text. Readers' comments are never an article.
+A form goes with all it holds, unless it is wrapped around most of the page's text.
 
 Pages with equal text count once, and so do equal articles, however often a host
 repeats them. As template is a share of the pages, a host has at most a few times
@@ -20,9 +23,11 @@ counts. Repeated rows count once and get equal texts.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +40,8 @@ MIN_PAGES = 5
 PAGE_SHARE = 0.2
 #: A container inside the article is template in more than this share of a host's distinct articles.
 ARTICLE_SHARE = 0.5
+#: A page's articles are teasers if the rest of it holds more than so many times their text.
+TEASER_RATIO = 2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
@@ -43,8 +50,8 @@ CONTAINERS = frozenset("aside div figure ol section table ul".split())
 #: Elements whose start ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                            "h6 header hr main menu nav ol p pre section table ul".split())
-NEVER_TEXT = frozenset("aside audio button canvas datalist dialog footer form head iframe nav noscript object script "
-                       "select style svg template textarea title video".split())
+NEVER_TEXT = frozenset("aside audio button canvas datalist dialog footer head iframe label legend nav noscript object "
+                       "script select style svg template textarea title video".split())
 BOILERPLATE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 #: Whole class names and ids. They never drop an article, or an element that holds one.
 BOILERPLATE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookie-banner "
@@ -53,15 +60,17 @@ BOILERPLATE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb bre
                               "social-links sponsored subscribe".split())
 #: Comments inside an article are often articles of their own, which do not make their container one.
 COMMENT_NAMES = frozenset("comment comment-list comments comments-area disqus disqus_thread".split())
+#: Elements that a start tag can end, or that keep it from ending others around them.
+SCOPES = ENDS_PARAGRAPH | frozenset("dd dt li option td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Element:
-    __slots__ = ("tag", "first", "last", "inside", "main", "drop", "names", "holds_main", "content")
+    __slots__ = ("tag", "first", "last", "inside", "main", "comment", "link", "drop", "names", "holds_main", "content")
 
-    def __init__(self, tag: str, first: int, inside: bool, main: bool, drop: bool, names: set[str]):
-        self.tag, self.first, self.last, self.inside, self.main, self.drop = tag, first, first, inside, main, drop
-        self.names, self.holds_main = names, False
+    def __init__(self, tag: str, first: int, names: set[str]):
+        self.tag, self.first, self.last, self.names = tag, first, first, names
+        self.inside = self.main = self.comment = self.link = self.drop = self.holds_main = False
         self.content: list[str] = []
 
 
@@ -71,71 +80,89 @@ class Page(HTMLParser):
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
+        self.prose: list[int] = []                    # of each piece, the characters outside links
         self.elements: list[tuple[_Element, int]] = []
         self._open: list[_Element] = []
+        self._open_tags: Counter[str] = Counter()
+        self._scopes: list[int] = []                  # where in _open the SCOPES are
         if html:
             self.feed(html)
             self.close()
         while self._open:
             self._end()
 
+    def _add(self, piece: str, prose: int = 0) -> None:
+        self.pieces.append(piece)
+        self.prose.append(prose)
+
     def _end(self) -> None:
         e = self._open.pop()
+        self._open_tags[e.tag] -= 1
+        if e.tag in SCOPES:
+            self._scopes.pop()
         e.last = len(self.pieces)
         if e.tag not in INLINE:
-            self.pieces.append(" ")
+            self._add(" ")
         digest = hashlib.blake2b("\0".join([e.tag, *e.content]).encode("utf-8", "replace"), digest_size=8).digest()
         if self._open:
             self._open[-1].content.append(digest.hex())
+            self._open[-1].holds_main |= e.main or e.holds_main
         if e.last > e.first:
             self.elements.append((e, int.from_bytes(digest, "little", signed=True)))
         e.content = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in INLINE:
+            self._add(" ")
         if tag in VOID:
-            if tag not in INLINE:
-                self.pieces.append(" ")
             return
         own = {tag} if tag in ("li", "option", "tr") else {"dt", "dd"} if tag in ("dt", "dd") else \
             {"td", "th"} if tag in ("td", "th") else {"p"} if tag in ENDS_PARAGRAPH else set()
-        for depth in range(len(self._open) - 1, -1, -1):
+        for depth in reversed(self._scopes) if own else ():
             if self._open[depth].tag in own:
                 while len(self._open) > depth:
                     self._end()
                 break
             if self._open[depth].tag in ENDS_PARAGRAPH and self._open[depth].tag != "p":
                 break
-        if tag not in INLINE:
-            self.pieces.append(" ")
-        inside = bool(self._open) and (self._open[-1].inside or self._open[-1].main)
         about = dict(attrs) if attrs else {}
         names = set(f"{about.get('class') or ''} {about.get('id') or '' if tag not in HEADINGS else ''}".lower().split())
         role = (about.get("role") or "").lower()
-        drop = (tag in NEVER_TEXT or role in BOILERPLATE_ROLES or "hidden" in about or about.get("aria-hidden") == "true"
-                or tag == "header" and not inside)
-        main = tag in ("article", "main") or role == "main"
-        if main and not (inside and any(not COMMENT_NAMES.isdisjoint(e.names) for e in self._open if e.inside)):
-            for e in self._open:
-                e.holds_main = True
-        self._open.append(_Element(tag, len(self.pieces), inside, main, drop, names))
+        e = _Element(tag, len(self.pieces), names)
+        e.link = tag == "a"
+        e.comment = tag not in INLINE and not COMMENT_NAMES.isdisjoint(names)
+        if self._open:
+            outer = self._open[-1]
+            e.inside = outer.inside or outer.main
+            e.link |= outer.link and tag in INLINE
+            e.comment |= outer.comment
+        e.comment &= tag not in ("html", "body", "main")
+        e.main = (tag in ("article", "main") or role == "main") and not e.comment
+        e.drop = (tag in NEVER_TEXT or role in BOILERPLATE_ROLES or "hidden" in about or about.get("aria-hidden") == "true"
+                  or tag == "header" and not e.inside)
+        if tag in SCOPES:
+            self._scopes.append(len(self._open))
+        self._open_tags[tag] += 1
+        self._open.append(e)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)       # a slash ends void elements only
 
     def handle_endtag(self, tag: str) -> None:
-        if any(e.tag == tag for e in self._open):
+        if self._open_tags[tag]:
             while self._open[-1].tag != tag:
                 self._end()
             self._end()
 
     def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
+        plain = " ".join(data.split())
+        self._add(data, 0 if self._open and self._open[-1].link else len(plain))
         if self._open:
-            self._open[-1].content.append(" ".join(data.split()))
+            self._open[-1].content.append(plain)
 
     def named_boilerplate(self, e: _Element) -> bool:
-        return not (e.main or e.holds_main or e.tag in ("html", "body")
-                    or BOILERPLATE_NAMES.isdisjoint(e.names) and COMMENT_NAMES.isdisjoint(e.names))
+        return not (e.main or e.holds_main or e.tag in ("html", "body")) and (
+            e.comment or not BOILERPLATE_NAMES.isdisjoint(e.names))
 
     def may_recur(self, e: _Element) -> bool:
         """Whether an element can be template: outside the article without holding it, or a container inside."""
@@ -154,17 +181,25 @@ class Page(HTMLParser):
             text = " ".join("".join(self.pieces).split()).encode("utf-8", "replace")
             yield False, int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True), sorted(around)
 
+    def _within(self, elements: list[_Element]) -> np.ndarray:
+        """Which pieces lie in any of the elements."""
+        change = np.zeros(len(self.pieces) + 1, dtype=np.int64)
+        np.add.at(change, [e.first for e in elements], 1)
+        np.add.at(change, [e.last for e in elements], -1)
+        return change[:-1].cumsum() > 0
+
     def text(self, templates: frozenset[int]) -> str:
-        gone = [False] * len(self.pieces)
-        for e, h in self.elements:
-            if e.drop or self.named_boilerplate(e) or h in templates and self.may_recur(e):
-                gone[e.first:e.last] = [True] * (e.last - e.first)
-        mains = [e for e, _ in self.elements if e.main and not e.inside and not all(gone[e.first:e.last])]
-        if mains:
-            kept = [i for e in sorted(mains, key=lambda e: e.first) for i in range(e.first, e.last + 1)]
-        else:
-            kept = range(len(self.pieces))
-        return " ".join("".join([self.pieces[i] if i < len(gone) and not gone[i] else " " for i in kept]).split())
+        kept = ~self._within([e for e, h in self.elements
+                              if e.drop or self.named_boilerplate(e) or h in templates and self.may_recur(e)])
+        prose = np.array(self.prose, dtype=np.int64)
+        before = np.append(0, (prose * kept).cumsum())
+        kept &= ~self._within([e for e, _ in self.elements
+                               if e.tag == "form" and 2 * (before[e.last] - before[e.first]) <= before[-1]])
+        articles = self._within([e for e, _ in self.elements if e.main and not e.inside and kept[e.first:e.last].any()])
+        if articles.any():
+            teasers = prose[kept & ~articles].sum() > TEASER_RATIO * prose[kept & articles].sum()
+            kept &= ~articles if teasers else articles
+        return " ".join("".join([piece if keep else " " for piece, keep in zip(self.pieces, kept.tolist())]).split())
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -196,10 +231,9 @@ def main_text(html: Column, templates: Column) -> Column:
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """``pages`` (url, html) with the main ``text`` of each page."""
+    """``pages`` (url, html) with the main ``text`` of each page, in place of a column of that name."""
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     templates = stored(site_templates(pages.select(host.alias("host"), "html")), "site_templates")
-    return (pages.withColumn("_host", host)
-            .join(templates.withColumnRenamed("host", "_host"), "_host", "left")
-            .withColumn("text", main_text(F.col("html"), F.col("templates")))
-            .drop("_host", "templates"))
+    others = [F.col("page").getField(c).alias(c) for c in pages.columns if c.lower() != "text"]
+    return (pages.select(host.alias("host"), F.struct("*").alias("page")).join(templates, "host", "left")
+            .select(*others, main_text(F.col("page.html"), F.col("templates")).alias("text")))
