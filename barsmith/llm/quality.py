@@ -3,7 +3,9 @@
 Text that compresses far better than prose repeats itself; text that hardly
 compresses is encoded data or noise. How well prose compresses depends on its
 length, so each length has its own band for the zstandard ratio (raw bytes over
-compressed bytes). Long documents are also measured in fixed chunks, which finds
+compressed bytes). Scripts of two or three bytes a character compress further for
+that alone, so a text is repetitive by its characters, not its bytes, over compressed
+bytes. Long documents are also measured in fixed chunks, which finds
 a repetitive or encoded part that the whole hides.
 
 Words are runs of anything but ASCII white space. A null or empty text has no
@@ -23,11 +25,13 @@ from pyspark.sql import functions as F
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 LEVEL = 3
-#: Bytes from which a band holds, and its lowest and highest ratio.
+#: Bytes from which a band holds, its lowest ratio of bytes and its highest of characters.
 BANDS = ((0, 1.10, 2.6), (1024, 1.35, 3.0), (4096, 1.50, 3.4), (16384, 1.60, 4.0), (131072, 1.70, 4.5))
 CHUNK = 4096
 CHUNK_BAND = (1.35, 3.4)
 MAX_ODD_CHUNKS = 0.25
+#: Bytes of UTF-8 that continue a character.
+CONTINUING = bytes(range(0x80, 0xC0))
 
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "ratio double, odd_chunks double, base_failed boolean, kept boolean")
@@ -54,17 +58,22 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def in_band(raw: bytes, packed: int, low: float, high: float) -> bool:
+    """Whether ``raw`` is neither incompressible nor repetitive, given its compressed size."""
+    return low * packed <= len(raw) and len(raw.translate(None, CONTINUING)) <= high * packed
+
+
 def compression_verdict(raw: bytes, pack: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """The ratio of the whole text, the share of chunks outside their band, and whether both pass."""
     if not raw:
         return 0.0, 0.0, False
-    ratio = len(raw) / len(pack.compress(raw))
+    packed = len(pack.compress(raw))
     _, low, high = BANDS[bisect_right(BANDS, len(raw), key=lambda b: b[0]) - 1]
     # The last chunk ends with the text and may overlap the one before.
     starts = [*range(0, len(raw) - CHUNK, CHUNK), len(raw) - CHUNK] if len(raw) > CHUNK else []
     chunks = [raw[i:i + CHUNK] for i in starts]
-    odd = sum(not CHUNK_BAND[0] <= CHUNK / len(pack.compress(c)) <= CHUNK_BAND[1] for c in chunks) / max(len(chunks), 1)
-    return ratio, odd, low <= ratio <= high and odd <= MAX_ODD_CHUNKS
+    odd = sum(not in_band(c, len(pack.compress(c)), *CHUNK_BAND) for c in chunks) / max(len(chunks), 1)
+    return len(raw) / packed, odd, in_band(raw, packed, low, high) and odd <= MAX_ODD_CHUNKS
 
 
 def measure(text: str | None, pack: zstandard.ZstdCompressor) -> tuple:
