@@ -150,6 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS)
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     per_task = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return (pieces.join(per_task, ["length", "task"])
+    # There is a count for each length and task, so the counts grow with the corpus and are not broadcast.
+    return (pieces.join(per_task.hint("merge"), ["length", "task"])
             .withColumn("at", place("length", F.col("before") + F.col("nth")))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset"))
