@@ -7,6 +7,8 @@ the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,10 +43,10 @@ def adjusted_quotes(resolved: DataFrame) -> DataFrame:
             .drop("_earlier", "_ratio"))
 
 
-def adjusted_bars(resolved: DataFrame) -> DataFrame:
-    """Five-cycle bars from adjusted daily prices; volumes and amounts stay as delivered."""
+def adjusted_bars(resolved: DataFrame, cycles: Sequence[str] = schemas.CYCLES) -> DataFrame:
+    """Bars of the given cycles from adjusted daily prices; volumes and amounts stay as delivered."""
     days = adjusted_quotes(resolved).withColumns({p: F.col(p) * F.col("factor") for p in PRICES})
-    bars = br.drop_incomplete_bars(br.aggregate_periods(br.period_rows(days, schemas.CYCLES)))
+    bars = br.drop_incomplete_bars(br.aggregate_periods(br.period_rows(days, cycles)))
     return bars.select("ts_code", "trade_date", "cycle", *PRICES, "vol", "amount")
 
 
@@ -52,16 +54,20 @@ INDICATORS = ("ts_code string, trade_date date, cycle string, close double, ma5
               "dif double, dea double, macd double")
 
 
-def _indicators(bars: pd.DataFrame) -> pd.DataFrame:
-    """Indicators of one symbol and cycle. Exponential averages depend on all earlier values in turn."""
-    bars = bars.sort_values("trade_date", ignore_index=True)
-    close = bars["close"]
-
+def macd_lines(close: pd.Series) -> tuple[pd.Series, pd.Series]:
+    """The difference of a fast and a slow exponential average, and its own average."""
     def smooth(series: pd.Series, n: int) -> pd.Series:
         return series.ewm(span=n, adjust=False).mean()
 
     dif = smooth(close, 12) - smooth(close, 26)
-    dea = smooth(dif, 9)
+    return dif, smooth(dif, 9)
+
+
+def _indicators(bars: pd.DataFrame) -> pd.DataFrame:
+    """Indicators of one symbol and cycle. Exponential averages depend on all earlier values in turn."""
+    bars = bars.sort_values("trade_date", ignore_index=True)
+    close = bars["close"]
+    dif, dea = macd_lines(close)
     out = {f"ma{n}": close.rolling(n).mean() for n in (5, 20, 60)} | {"dif": dif, "dea": dea, "macd": 2 * (dif - dea)}
     return bars.assign(**{name: values.round(10) for name, values in out.items()})
 
@@ -94,7 +100,7 @@ def _monthly_closes(resolved: DataFrame) -> DataFrame:
             .select("ts_code", F.col("month").alias("trade_date"), "close", "adjusted"))
 
 
-def _snapshots(basic: DataFrame) -> DataFrame:
+def snapshots(basic: DataFrame) -> DataFrame:
     """One fundamentals row per symbol and snapshot date, chosen as for the master."""
     kept = fd.exclude_prefixes(basic, fd.FUNDAMENTALS_EXCLUDED)
     rest = [F.asc_nulls_last(c) for c in kept.columns if c not in ("ts_code", "trade_date")]
@@ -103,6 +109,12 @@ def _snapshots(basic: DataFrame) -> DataFrame:
             .select("ts_code", day.alias("trade_date"), F.struct(day.alias("date"), *SNAPSHOT).alias("snapshot")))
 
 
+def in_universe(snapshot: Column) -> Column:
+    """Whether a symbol with these fundamentals passes the screens of the security master; false without any."""
+    passes = snapshot.isNotNull() & board_ok() & snapshot["area"].isNotNull() & name_ok(snapshot["name"])
+    return F.coalesce(passes, F.lit(False))
+
+
 def research_panel(resolved: DataFrame, basic: DataFrame) -> DataFrame:
     """Each symbol-month with the fundamentals known at its end and the return to the next month.
 
@@ -110,20 +122,19 @@ def research_panel(resolved: DataFrame, basic: DataFrame) -> DataFrame:
     the last snapshot before it, so no month meets all snapshots of its symbol.
     """
     months = _monthly_closes(resolved).withColumn("is_month", F.lit(True))
-    stacked = months.unionByName(_snapshots(basic).withColumn("is_month", F.lit(False)), allowMissingColumns=True)
+    stacked = months.unionByName(snapshots(basic).withColumn("is_month", F.lit(False)), allowMissingColumns=True)
     # On one date the snapshot (false) sorts before the month that may use it.
     known = Window.partitionBy("ts_code").orderBy("trade_date", "is_month")
     following = F.lead("adjusted").over(Window.partitionBy("ts_code").orderBy("trade_date"))
     change = F.when(F.col("adjusted") != 0, (F.col("_next") - F.col("adjusted")) / F.col("adjusted") * 100)
     s = F.col("snapshot")
-    in_universe = s.isNotNull() & board_ok() & s["area"].isNotNull() & name_ok(s["name"])
     tmc, _ = market_values(s["total_share"], s["total_share"], F.col("close"))
     return (stacked.withColumn("snapshot", F.last("snapshot", ignorenulls=True).over(known))
             .filter("is_month")
             .withColumn("_next", following)
             .select("ts_code", "trade_date", "close", s["date"].alias("snapshot_date"),
                     *[s[c].alias(c) for c in ("name", "industry", "pb", "profit_yoy")], tmc.alias("TMC"),
-                    F.coalesce(in_universe, F.lit(False)).alias("in_universe"),
+                    in_universe(s).alias("in_universe"),
                     round_half_even(change, 10).alias("next_return")))
 
 
@@ -156,7 +167,7 @@ def factor_backtest(panel: DataFrame) -> DataFrame:
 
 # DuckDB statements over the raw tables that state what the tables above hold.
 
-def _adjusted_ctes() -> str:
+def adjusted_ctes() -> str:
     from barsmith.operators.quotes import RESOLVED_QUOTES_CTE
     return f"""{RESOLVED_QUOTES_CTE},
 paired AS (
@@ -176,12 +187,12 @@ adjusted AS (
 
 
 ADJUSTED_BARS_SQL = f"""
-WITH {_adjusted_ctes()}
+WITH {adjusted_ctes()}
 SELECT ts_code, trade_date, cycle, open, high, low, close, vol, amount FROM ({br.bars_sql('adjusted')})
 """
 
 _PANEL_SQL = f"""
-WITH {_adjusted_ctes()},
+WITH {adjusted_ctes()},
 months AS ({br._rollup_sql('monthly')}),
 returns AS (
   SELECT ts_code, trade_date, (lead(close) OVER (PARTITION BY ts_code ORDER BY trade_date) / nullif(close, 0) - 1) * 100

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
 from barsmith.operators import analytics as an
+from barsmith.operators import backtests as bt
 from barsmith.operators import bars as br
 from barsmith.operators import feeds as fd
 from barsmith.operators import master as ms
@@ -332,6 +333,28 @@ def factor_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.factor_backtest(research_panel(spark, tables_dir))
 
 
+def macd_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bt.macd_backtest(_resolved(spark, tables_dir))
+
+
+def industry_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bt.industry_indices(_resolved(spark, tables_dir), _feeds(spark, tables_dir).basic_history)
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the weekly returns, which are read twice, and correlates every two symbols."""
+    path = storage.new_run_dir(spark, "weekly_returns")
+    bt.weekly_returns(_resolved(spark, tables_dir)).write.parquet(path)
+    return bt.return_correlations(spark.read.parquet(path))
+
+
+def return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the research panel, which is read for learning and for forecasting, and forecasts from it."""
+    path = storage.new_run_dir(spark, "research_panel")
+    research_panel(spark, tables_dir).write.parquet(path)
+    return bt.return_forecast(spark.read.parquet(path))
+
+
 # The stored bar table
 
 def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ only have a purpose and no fixed result, have no statement here.
 from __future__ import annotations
 
 from barsmith.operators import analytics as an
+from barsmith.operators import backtests as bt
 from barsmith.operators import bars as br
 from barsmith.operators import feeds as fd
 from barsmith.operators import master as ms
@@ -98,6 +99,8 @@ REPLAY_DAILY_RUNS_SQL = pl.REPLAY_DAILY_RUNS_SQL
 ADJUSTED_BARS_SQL = rs.ADJUSTED_BARS_SQL
 RESEARCH_PANEL_SQL = rs.RESEARCH_PANEL_SQL
 FACTOR_BACKTEST_SQL = rs.FACTOR_BACKTEST_SQL
+INDUSTRY_INDICES_SQL = bt.INDUSTRY_INDICES_SQL
+RETURN_CORRELATIONS_SQL = bt.RETURN_CORRELATIONS_SQL
 
 # Job name -> statement, for every job with a fixed result.
 QUERY_SQL = {

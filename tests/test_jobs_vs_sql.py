@@ -12,7 +12,8 @@ from landed import duck_views, scale_dir
 NAMES = sorted(QUERY_SQL)
 
 # Products and means of doubles depend on the order of the rows in their last digits.
-FLOAT_TOLERANCE = {"adjusted_bars": 1e-9, "research_panel": 1e-9, "factor_backtest": 1e-9}
+FLOAT_TOLERANCE = {"adjusted_bars": 1e-9, "research_panel": 1e-9, "factor_backtest": 1e-9,
+                   "industry_indices": 1e-9, "return_correlations": 1e-9}
 
 
 @pytest.mark.parametrize("name", NAMES)
