@@ -12,7 +12,9 @@ and the connected components of these ties, neighbourhoods, hold every possible
 link. Within a neighbourhood, signatures rule out the dissimilar pairs, the full
 sets confirm the others, and pairs that are connected already are not compared.
 A large neighbourhood is dealt out in blocks: a few pivots first connect most of
-it, then the documents outside its main group are compared with every block.
+it. Then short signatures tell which of the documents outside its main group may
+have a link to another group at all, and only those are compared in full. Both
+sides of each comparison are dealt out, so no task holds more than two blocks.
 
 A null text or one without words has an empty set and is linked with nothing, as
 is a document without a doc_id. A text with fewer words than a shingle is one
@@ -27,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
@@ -41,6 +43,11 @@ HASHES = BANDS * ROWS
 LEAST_AGREEMENT = HASHES * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / HASHES) ** 0.5)
 BLOCK = 512
 PIVOTS = 16
+#: Documents in a block of short signatures, one byte a hash.
+SHORT_BLOCK = 8192
+#: Equal lowest bits expected at PERCENT, less five standard errors; half of all unequal minima share that bit.
+_EQUAL_BITS = (1 + PERCENT / 100) / 2
+LEAST_EQUAL_BITS = HASHES * (_EQUAL_BITS - 5 * (_EQUAL_BITS * (1 - _EQUAL_BITS) / HASHES) ** 0.5)
 CACHED_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(20240229)
@@ -134,28 +141,93 @@ def link_texts(nodes: list[int], texts: list[str], asking: list[bool], size: int
     return edges
 
 
+def _places(n: str, n_asking: str, size: int) -> Column:
+    """Where a node (``node``, ``asking``) goes, as (block, asked_by, asks), so that all asking nodes meet all nodes.
+
+    Every place holds a block of all nodes and a block of the asking ones, each of about ``size``.
+    """
+    def upto(count: str) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.ceil(F.col(count) / size).cast("int"), F.lit(1)) - 1)
+
+    blocks, askers = upto(n), upto(n_asking)
+    own = F.pmod(F.xxhash64("node"), F.size(blocks)).cast("int")
+    own_asker = F.pmod(F.xxhash64(F.lit("asker"), "node"), F.size(askers)).cast("int")
+
+    def place(block: Column, asker: Column, asks: bool) -> Column:
+        return F.struct(block.alias("block"), asker.alias("asked_by"), F.lit(asks).alias("asks"))
+
+    asked = F.transform(F.filter(askers, lambda a: ~F.col("asking") | (a != own_asker)), lambda a: place(own, a, False))
+    return F.when(F.col("asking"), F.concat(F.transform(blocks, lambda b: place(b, own_asker, True)), asked)).otherwise(asked)
+
+
 def _link_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges within each block of ``members`` (node, text, area, n, asking) and from its area's asking nodes to it.
+    """Edges from the asking nodes of ``members`` (node, text, area, n, n_asking, asking) to all nodes of their area.
 
     Areas of at most BLOCK nodes are one block, and many of them share a task.
     """
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     shares = max(1, members.count() // BLOCK)
-    own = F.pmod(F.xxhash64("node"), n_blocks)
-    block = F.explode(F.when(F.col("asking"), F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(own.cast("int"))))
-    dealt = (members.withColumn("block", block)
-             .withColumn("share", F.when(F.col("n") > BLOCK, F.xxhash64("area", "block"))
+    dealt = (members.select("node", "text", "area", "n", F.inline(_places("n", "n_asking", BLOCK)))
+             .withColumnRenamed("asks", "asking")
+             .withColumn("share", F.when(F.col("n") > BLOCK, F.xxhash64("area", "block", "asked_by"))
                          .otherwise(F.pmod(F.xxhash64("area"), F.lit(shares)))))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         edges = []
-        for _, own in rows.groupby(["area", "block"]):
+        for _, own in rows.groupby(["area", "block", "asked_by"]):
             edges += link_texts(own.node.tolist(), own.text.tolist(), own.asking.tolist(), size, percent)
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("share").applyInPandas(link, "a long, b long")
 
 
+def similar_signatures(minima: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of ``minima`` the rows of ``others`` that may be linked with it, where there are any.
+
+    A matrix product over the lowest bits rules out most pairs before whole bytes are compared.
+    """
+    signs = (others & 1).astype(np.float32).T * 2 - 1
+    for first in range(0, len(minima), 256):
+        own = minima[first:first + 256]
+        near = ((own & 1).astype(np.float32) * 2 - 1) @ signs >= 2 * LEAST_EQUAL_BITS - HASHES
+        for i in np.flatnonzero(near.any(axis=1)).tolist():
+            at = np.flatnonzero(near[i])
+            at = at[(others[at] == own[i]).sum(axis=1) >= LEAST_AGREEMENT]
+            if len(at):
+                yield first + i, at
+
+
+def _with_partners(large: DataFrame, size: int) -> DataFrame:
+    """The nodes of ``large`` (node, text, area, component, n, n_asking, asking) that may have a link to another component."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            short = [signature(shingles(t.as_py(), size, known)).astype(np.uint8).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(short, pa.binary())], [*kept, "short"])
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy()
+        nodes, groups = rows["node"].to_numpy(), rows["component"].to_numpy()
+        minima = np.frombuffer(b"".join(rows["short"]), np.uint8).reshape(-1, HASHES)
+        own, found = np.flatnonzero(asks), np.zeros(len(rows), dtype=bool)
+        for i, at in similar_signatures(minima[own], minima):
+            at = at[groups[at] != groups[own[i]]]
+            found[at] = True
+            found[own[i]] |= len(at) > 0
+        return pd.DataFrame({"node": nodes[found]})
+
+    kept = ["node", "area", "component", "n", "n_asking", "asking"]
+    signed = stored(large.select(*kept, "text").mapInArrow(
+        sign, "node long, area long, component long, n long, n_asking long, asking boolean, short binary"), "short_signatures")
+    dealt = signed.select("node", "area", "component", "short", F.inline(_places("n", "n_asking", SHORT_BLOCK)))
+    return dealt.groupBy("area", "block", "asked_by").applyInPandas(find, "node long").distinct()
+
+
+def _counted(members: DataFrame) -> DataFrame:
+    """``members`` (area, asking) with the number of nodes and of asking nodes in each area."""
+    counts = members.groupBy("area").agg(F.count("*").alias("n"), F.count_if("asking").alias("n_asking"))
+    return members.drop("n", "n_asking").join(counts, "area")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, tie, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -175,15 +247,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     members = stored(texts.join(areas.withColumnRenamed("component", "area"), "node").dropDuplicates(["node", "text"]),
                      "neighbourhoods")
     pivot = F.pmod(F.xxhash64(F.lit("pivot"), "node"), F.col("n")) < PIVOTS
-    links = stored(_link_blocks(members.withColumn("asking", (F.col("n") <= BLOCK) | pivot), size, percent), "links")
+    # About PIVOTS nodes ask in a large neighbourhood, and all in a small one: one block of them in either.
+    asking = members.withColumn("asking", (F.col("n") <= BLOCK) | pivot).withColumn("n_asking", F.lit(1))
+    links = stored(_link_blocks(asking, size, percent), "links")
     large = members.filter(F.col("n") > BLOCK)
     if not large.isEmpty():
         groups = connected_components(links)
         large = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         main = (large.groupBy("area", "component").agg(F.count("*").alias("size"))
                 .groupBy("area").agg(F.max_by("component", F.struct("size", "component")).alias("main")))
-        outside = large.join(main, "area").withColumn("asking", F.col("component") != F.col("main"))
-        links = links.union(_link_blocks(outside.select("node", "text", "area", "n", "asking"), size, percent))
+        outside = stored(_counted(large.join(main, "area").withColumn("asking", F.col("component") != F.col("main"))), "outside")
+        left = _counted(outside.join(stored(_with_partners(outside, size), "with_partners"), "node"))
+        links = links.union(stored(_link_blocks(left, size, percent), "further_links"))
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
