@@ -30,6 +30,9 @@ from barsmith.functions import (
 
 BAR_COLUMNS = [f.name for f in schemas.BARS.fields]
 
+#: Bytes of quotes that one task rolls up. Its hash tables and sorts take about 25 times as much memory.
+TASK_BYTES = 8 << 20
+
 
 def _as_date(df: DataFrame) -> DataFrame:
     if dict(df.dtypes)["trade_date"] == "string":
@@ -37,6 +40,20 @@ def _as_date(df: DataFrame) -> DataFrame:
     return df
 
 
+def deal_by_symbol(daily: DataFrame) -> DataFrame:
+    """Hash-partitions ``daily`` by ``ts_code`` into tasks that stay small however large the table is.
+
+    A small table is left to adaptive execution, which shares it out among the cores. That
+    alone would give every task a larger share of a larger table.
+    """
+    size = int(daily._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = -(-size // TASK_BYTES)
+    unknown = tasks > 1 << 20            # rows that come from no file count as endless
+    if unknown or tasks <= daily.sparkSession.sparkContext.defaultParallelism:
+        return daily.repartition("ts_code")
+    return daily.repartition(tasks, "ts_code")
+
+
 def period_rows(daily: DataFrame, cycles: Sequence[str] = schemas.PERIOD_CYCLES) -> DataFrame:
     """Each daily row once per cycle, tagged with the cycle and its period end.
 
@@ -122,7 +139,7 @@ def resample(daily: DataFrame, cycles: Sequence[str] = schemas.PERIOD_CYCLES,
     """
     daily = _as_date(daily)
     if not partitioned:
-        daily = daily.repartition("ts_code")
+        daily = deal_by_symbol(daily)
     bars = drop_incomplete_bars(aggregate_periods(period_rows(daily, cycles)))
     return previous_close(bars)
 

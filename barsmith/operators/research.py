@@ -36,7 +36,7 @@ def adjusted_quotes(resolved: DataFrame) -> DataFrame:
     later = (Window.partitionBy("ts_code").orderBy(F.desc("trade_date"))
              .rowsBetween(Window.unboundedPreceding, -1))
     factor = F.coalesce(F.product("_ratio").over(later), F.lit(1.0))
-    return (resolved.repartition("ts_code")
+    return (br.deal_by_symbol(resolved)
             .withColumn("_earlier", earlier)
             .withColumn("_ratio", F.when(usable, F.col("pre_close") / F.col("_earlier")).otherwise(F.lit(1.0)))
             .withColumn("factor", factor)
