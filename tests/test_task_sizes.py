@@ -33,6 +33,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "technical_indicators",
     "bar_counts_by_cycle",
     "adjusted_bars",
+    "daily_market_run",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
