@@ -34,6 +34,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "bar_counts_by_cycle",
     "adjusted_bars",
     "daily_market_run",
+    "replay_daily_runs",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
