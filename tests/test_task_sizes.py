@@ -35,6 +35,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "adjusted_bars",
     "daily_market_run",
     "replay_daily_runs",
+    "top_movers",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
