@@ -38,6 +38,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "top_movers",
     "bar_merge_summary",
     "bar_upsert_changes",
+    "upsert_bars",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
