@@ -39,6 +39,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "bar_merge_summary",
     "bar_upsert_changes",
     "upsert_bars",
+    "cycle_volume_reconciliation",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
