@@ -41,6 +41,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "upsert_bars",
     "cycle_volume_reconciliation",
     "approx_return_quantiles",
+    "universe_bars",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
