@@ -44,6 +44,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "universe_bars",
     "market_breadth",
     "build_bars",
+    "latest_bar_per_cycle",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
