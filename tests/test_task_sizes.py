@@ -45,6 +45,7 @@ def test_ten_times_the_quotes_make_ten_times_the_tasks(spark, monkeypatch):
     "market_breadth",
     "build_bars",
     "latest_bar_per_cycle",
+    "industry_period_returns",
 ])
 def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     dealt, deal = [], br.deal_by_symbol
