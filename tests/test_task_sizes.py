@@ -7,6 +7,9 @@ import re
 import pytest
 
 from barsmith.operators import bars as br
+from barsmith.operators import tasks
+from barsmith.operators.quotes import resolve_quote_deliveries
+from barsmith.operators.upsert import upsert
 from barsmith.plans import jobs
 from barsmith.sources import storage
 from landed import scale_dir
@@ -53,3 +56,21 @@ def test_jobs_deal_quotes_out_by_their_size(spark, monkeypatch, name):
     monkeypatch.setattr(br, "deal_by_symbol", lambda daily: dealt.append(deal(daily)) or dealt[-1])
     getattr(jobs, name)(spark, scale_dir("sf0.001"))
     assert dealt and all(tasks_by_symbol(df)[0] > spark.sparkContext.defaultParallelism for df in dealt)
+
+
+def test_resolving_and_merging_make_more_tasks_for_more_rows(spark, monkeypatch):
+    root = storage.new_run_dir(spark, "dealt")
+    few_many = []
+    for n in (3_000, 30_000):
+        (spark.range(n).selectExpr("concat(id % 300, '.SH') AS ts_code", "date_format(date_add(date'2020-01-01', int(id / 300)), 'yyyyMMdd') AS trade_date",
+                                   *[f"rand({i}) AS {m}" for i, m in enumerate(br.schemas.MEASURES)], "'quotes_20240131.csv' AS file_name")
+         .coalesce(1).write.parquet(f"{root}/{n}"))
+        monkeypatch.setattr(tasks, "TASK_BYTES", 4096)
+        quotes = spark.read.parquet(f"{root}/{n}")
+        days = resolve_quote_deliveries(quotes)
+        merged = upsert(quotes.drop("file_name"), quotes.drop("file_name"), ["ts_code", "trade_date"])
+        few_many.append([[int(t) for t in re.findall(r"hashpartitioning\(ts_code#\d+, trade_date#\d+, (\d+)\), REPARTITION_BY_NUM",
+                                                     df._jdf.queryExecution().executedPlan().toString())] for df in (days, merged)])
+        assert days.count() == merged.count() == n
+    for few, many in zip(*few_many):
+        assert len(few) == len(many) == 1 and 7 * few[0] < many[0] < 13 * few[0]
