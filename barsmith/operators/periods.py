@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions import extract_date_text
 from barsmith.functions.expressions import EXACT_SUM_TYPE
-from barsmith.operators.bars import daily_bars, drop_incomplete_bars, period_rows, previous_close
+from barsmith.operators.bars import daily_bars, deal_by_symbol, drop_incomplete_bars, period_rows, previous_close
 
 DAY = ["ts_code", "trade_date"]
 PERIOD = ["ts_code", "cycle", "period_end"]
@@ -43,8 +43,11 @@ def _expanded(daily: DataFrame) -> DataFrame:
 
 
 def partial_periods(daily: DataFrame) -> DataFrame:
-    """The partial period of every symbol, cycle and period in ``daily``, one row per symbol and day."""
-    return _merged(_expanded(daily))
+    """The partial period of every symbol, cycle and period in ``daily``, one row per symbol and day.
+
+    The days are shuffled by symbol before each becomes part of four periods.
+    """
+    return _merged(_expanded(deal_by_symbol(daily)))
 
 
 def merge_periods(*partials: DataFrame) -> DataFrame:
@@ -73,13 +76,14 @@ def changed_days(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """Resolved rows of new extracts that add to ``known`` or correct it, and whether the day is ``fresh``.
 
     A delivery counts if its extract is later than the known row's, by date and then
-    name, and its measures differ.
+    name, and its measures differ. The join leaves out the year, which follows from the
+    day, so that resolved deliveries stay where their resolution dealt them.
     """
     rank = lambda name: F.struct(extract_date_text(name), F.col(name))
-    old = known.select(*DAY, "year", F.struct(*schemas.MEASURES).alias("_known"), F.col("file_name").alias("_file"))
+    old = known.select(*DAY, F.struct(*schemas.MEASURES).alias("_known"), F.col("file_name").alias("_file"))
     fresh = F.col("_file").isNull()
     differs = ~F.struct(*schemas.MEASURES).eqNullSafe(F.col("_known"))
-    return (with_year(delivered).join(old, [*DAY, "year"], "left")
+    return (with_year(delivered.join(old, DAY, "left"))
             .filter(fresh | ((rank("file_name") > rank("_file")) & differs))
             .select(*delivered.columns, "year", fresh.alias("fresh")))
 
@@ -100,6 +104,7 @@ def refresh_periods(partials: DataFrame, known: DataFrame, changes: DataFrame) -
     first_day = F.when(F.col("cycle") == "weekly", F.date_sub("period_end", 6)).otherwise(F.col("period_end"))
     years = corrected.select("ts_code", F.explode(F.array(F.year("period_end"), F.year(first_day))).alias("year")).distinct()
     few = [r["year"] for r in years.select("year").distinct().collect()]        # calendar years
+    years = F.broadcast(years)          # at most one row per symbol and calendar year, against all quotes
     theirs = apply_changes(known.filter(F.col("year").isin(few)).join(years, ["ts_code", "year"], "left_semi"),
                            changes.join(years, ["ts_code", "year"], "left_semi"))
     again = partial_periods(theirs).join(corrected, PERIOD, "left_semi")

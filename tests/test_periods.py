@@ -13,6 +13,7 @@ from barsmith.operators import periods as pd
 from barsmith.operators.bars import build_bars
 from barsmith.operators.quotes import resolve_quote_deliveries
 from barsmith.sources import storage
+from barsmith.sources.session import session_setting
 
 
 def extract(chosen: random.Random, day: dt.date, days: list[dt.date]) -> list[tuple]:
@@ -85,3 +86,16 @@ def test_quoted_days_merge_from_run_to_run(spark):
         expected.append((code, min(own), len(market), len(own), len(market - own)))
     calendar = frame(rows).select("trade_date").distinct()
     assert sorted(tuple(r) for r in day_coverage(merged, calendar).collect()) == sorted(expected)
+
+
+def test_days_are_shuffled_once_and_before_they_become_periods(spark):
+    root = storage.new_run_dir(spark, "shuffles")
+    raw = extract(random.Random(1), dt.date(2021, 1, 5), [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(90)])
+    known = pd.with_year(resolve_quote_deliveries(spark.createDataFrame(raw, schemas.QUOTE_HISTORY)))
+    known.write.partitionBy("year").parquet(f"{root}/known")
+    known = spark.read.parquet(f"{root}/known")
+    plan = pd.partial_periods(known)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")     # printed from the top
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        changes = pd.changed_days(known, resolve_quote_deliveries(spark.createDataFrame(raw, schemas.QUOTE_HISTORY)))
+        assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
